@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.operators import ancestry as anc
+from concord.operators import extract as ex
+from concord.operators import profile as pf
+from concord.operators import quality as qa
 from concord.operators import resolve as rs
+from concord.operators import summary as sm
 from concord.operators import vocabulary as voc
 from concord.policy import (
-    CODESYSTEM_ETHNICITY, DEFAULT_POLICY, FOUR_SOURCE_POLICY, POOLED_POLICY,
+    CODESYSTEM_ETHNICITY, DEFAULT_POLICY, FOUR_SOURCE_POLICY, POOLED_POLICY, SOURCE_APC,
 )
 from concord.sources.tables import Tables
 
@@ -79,3 +84,243 @@ def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def codesystem_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ethnicity code-to-uid map of the vocabulary."""
     return voc.codesystem_lookup(Tables(spark, tables_dir).concept, CODESYSTEM_ETHNICITY)
+
+
+# Extracts --------------------------------------------------------------------
+
+def extract_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct admission reports with a valid-looking code and a date."""
+    return ex.extract_admissions(Tables(spark, tables_dir).apc)
+
+
+def extract_admissions_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions as profiling observations, tagged HES_APC."""
+    return ex.extract_admissions_raw(Tables(spark, tables_dir).apc)
+
+
+def extract_outpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outpatient appointments as profiling observations, tagged HES_OP."""
+    return ex.extract_outpatient(Tables(spark, tables_dir).op)
+
+
+def extract_cancer_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancer registrations dated by their event, tagged DAMS_CA."""
+    t = Tables(spark, tables_dir)
+    return ex.extract_cancer_registrations(t.cancer_registration, t.event_detail)
+
+
+def extract_rare_disease_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare-disease registrations dated through subject and message, tagged DAMS_RD."""
+    t = Tables(spark, tables_dir)
+    return ex.extract_rare_disease_registrations(
+        t.rare_diseases_registration, t.rare_diseases_subject, t.rare_diseases_message)
+
+
+def union_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both registration feeds as one, identical rows once."""
+    return ex.union_registrations(extract_cancer_registrations(spark, tables_dir),
+                                  extract_rare_disease_registrations(spark, tables_dir))
+
+
+def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration, outpatient and admission observations stacked by name."""
+    return ex.combine_sources(union_registrations(spark, tables_dir),
+                              extract_outpatient(spark, tables_dir),
+                              extract_admissions_raw(spark, tables_dir))
+
+
+def label_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combined observations with category label and supercategory."""
+    return pf.label_observations(combine_sources(spark, tables_dir),
+                                 Tables(spark, tables_dir).ethnicity_category)
+
+
+def derive_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One participant record per admitted participant, with the load's constants."""
+    return ex.derive_participants(extract_admissions(spark, tables_dir))
+
+
+def encode_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived participants with group and programme cids; fails on unknown codes."""
+    return voc.encode_participants(derive_participants(spark, tables_dir),
+                                   Tables(spark, tables_dir).concept)
+
+
+def encode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted admission reports with ethnicity and source cids."""
+    return voc.encode_reports(extract_admissions(spark, tables_dir),
+                              Tables(spark, tables_dir).concept, SOURCE_APC)
+
+
+# Profiling -------------------------------------------------------------------
+
+def load_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category table with the text NA read as missing."""
+    return pf.load_categories(Tables(spark, tables_dir).ethnicity_category)
+
+
+def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations per category label, with one row for missing labels."""
+    return pf.frequency_table(label_observations(spark, tables_dir), "ethnicity_label")
+
+
+def supercat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations per supercategory, with one row for missing ones."""
+    return pf.frequency_table(label_observations(spark, tables_dir), "ethnicity_supercat")
+
+
+def label_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of observations per category label."""
+    return pf.proportion_table(label_observations(spark, tables_dir), "ethnicity_label")
+
+
+def supercat_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of observations per supercategory."""
+    return pf.proportion_table(label_observations(spark, tables_dir), "ethnicity_supercat")
+
+
+def participant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct codes per participant across the feeds."""
+    return pf.participant_profile(label_observations(spark, tables_dir))
+
+
+def label_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each participant's most frequent label, Unclear on a tie."""
+    return pf.strict_mode(label_observations(spark, tables_dir), "ethnicity_label")
+
+
+def supercat_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each participant's most frequent supercategory, Unclear on a tie."""
+    return pf.strict_mode(label_observations(spark, tables_dir), "ethnicity_supercat")
+
+
+def label_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants per modal label, with a row for missing modes."""
+    return pf.frequency_table(label_mode(spark, tables_dir), "mode")
+
+
+def supercat_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants per modal supercategory, with a row for missing modes."""
+    return pf.frequency_table(supercat_mode(spark, tables_dir), "mode")
+
+
+def records_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants by number of feed records, in bins of width 100."""
+    return pf.histogram(participant_profile(spark, tables_dir), "n_records", 100)
+
+
+def distinct_codes_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants by number of distinct codes, not-known codes included."""
+    return pf.histogram(participant_profile(spark, tables_dir), "count_include_not_known", 1)
+
+
+def distinct_usable_codes_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants by number of distinct codes that have a supercategory."""
+    return pf.histogram(participant_profile(spark, tables_dir), "count_exclude_not_known", 1)
+
+
+# Ancestry --------------------------------------------------------------------
+
+def load_ancestry_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participant id and the five predicted proportions under short names."""
+    return anc.select_ancestry(Tables(spark, tables_dir).ancestry_stats)
+
+
+def unpivot_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sample and ancestry."""
+    return anc.unpivot_ancestry(load_ancestry_file(spark, tables_dir))
+
+
+def nonzero_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-zero proportions in long form."""
+    return anc.nonzero_ancestry(unpivot_ancestry(spark, tables_dir))
+
+
+def ancestry_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hundred-bin histogram per ancestry on one shared range."""
+    return anc.ancestry_histogram(nonzero_ancestry(spark, tables_dir))
+
+
+def approx_ancestry_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles and quartiles of each ancestry's non-zero proportions."""
+    return anc.approx_quantiles(nonzero_ancestry(spark, tables_dir))
+
+
+def ancestry_by_resolved_supercat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean predicted ancestry per supercategory of the resolved ethnicity."""
+    t = Tables(spark, tables_dir)
+    return anc.ancestry_by_resolved_supercat(resolve_best(spark, tables_dir),
+                                             load_ancestry_file(spark, tables_dir),
+                                             t.ethnicity_category)
+
+
+# Store summaries -------------------------------------------------------------
+
+def source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, participants and date range per source of the store."""
+    return sm.source_summary(decode_reports(spark, tables_dir))
+
+
+def resolved_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants per resolved code with its label and supercategory."""
+    return sm.resolved_code_counts(resolve_best(spark, tables_dir),
+                                   Tables(spark, tables_dir).ethnicity_category)
+
+
+def approx_participants_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct participants per code and source."""
+    return sm.approx_participants_per_code(_decoded(Tables(spark, tables_dir)))
+
+
+# Data quality ----------------------------------------------------------------
+
+def _store_tables(t: Tables) -> dict[str, DataFrame]:
+    return {"concept": t.concept, "participant": t.participant,
+            "reported_ethnicity": t.reported_ethnicity}
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values held more than once, per declared key of the store."""
+    return qa.duplicate_keys(_store_tables(Tables(spark, tables_dir)))
+
+
+def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference values of the store that point to no parent row."""
+    return qa.orphan_keys(_store_tables(Tables(spark, tables_dir)))
+
+
+def missing_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts per not-null rule of the store."""
+    return qa.missing_required(_store_tables(Tables(spark, tables_dir)))
+
+
+def missing_codesystems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code systems a load needs that the vocabulary lacks."""
+    return qa.missing_codesystems(Tables(spark, tables_dir).concept)
+
+
+def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants with a missing in_ngrl flag read as false."""
+    return qa.apply_defaults(Tables(spark, tables_dir).participant)
+
+
+def quarantine_invalid_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission rows that cannot become reports, with the first failing check."""
+    t = Tables(spark, tables_dir)
+    return qa.quarantine_admissions(t.apc, t.concept)
+
+
+def unknown_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw code values per feed that match no vocabulary code."""
+    t = Tables(spark, tables_dir)
+    feeds = {"apc": (t.apc, "ethnos"), "op": (t.op, "ethnos"),
+             "cancer_registration": (t.cancer_registration, "ethnicity_id"),
+             "rare_diseases_registration": (t.rare_diseases_registration, "ethnicity_id")}
+    return qa.unknown_code_counts(feeds, t.concept)
+
+
+def split_new_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each derived participant flagged new or already in the store."""
+    from concord.operators import merge as mg
+    return mg.split_new_existing(derive_participants(spark, tables_dir),
+                                 Tables(spark, tables_dir).participant)

@@ -73,13 +73,21 @@ def encode_reports(extract: DataFrame, concept: DataFrame, source_code: str) ->
     ethnicity_cid, source_cid, source_date``.
     """
     eth = _lookup(concept, CODESYSTEM_ETHNICITY, "_code", "ethnicity_cid")
-    src = _lookup(concept, CODESYSTEM_SOURCE, "_source", "source_cid").where(
-        F.col("_source") == source_code)
     return (extract
             .join(eth, F.col("ethnicity_code") == F.col("_code"), "left")
-            .join(src, F.lit(True), "left")
-            .select(F.col("id").alias("participant_id"), "ethnicity_cid", "source_cid",
-                    "source_date"))
+            .select(F.col("id").alias("participant_id"), "ethnicity_cid",
+                    source_uid(concept, source_code).alias("source_cid"), "source_date"))
+
+
+def source_uid(concept: DataFrame, source_code: str):
+    """The uid of one source as a scalar subquery (null when the source is absent).
+
+    The vocabulary holds each (code, code system) pair once, so the subquery
+    yields one value, computed once per query instead of joined per row.
+    """
+    return (codesystem_lookup(concept, CODESYSTEM_SOURCE)
+            .where(F.col("concept_code") == source_code)
+            .agg(F.max("uid")).scalar())
 
 
 def encode_participants(participants: DataFrame, concept: DataFrame) -> DataFrame:
@@ -104,3 +112,18 @@ def encode_participants(participants: DataFrame, concept: DataFrame) -> DataFram
             + ", ".join(f"{r['group']!r}/{r['programme']!r}" for r in unknown)
         )
     return encoded.select("id", "group_cid", "in_ngrl", "programme_cid")
+
+
+# SQL statements over the store tables, used to cross-check the DataFrame
+# plans on another engine.
+CODESYSTEM_LOOKUP_SQL = """
+SELECT concept_code, uid FROM concept WHERE codesystem = 'reported_ethnicity_code'
+"""
+
+DECODE_REPORTS_SQL = """
+SELECT r.participant_id, e.concept_code AS ethnicity_code, s.concept_code AS source,
+       r.source_date
+FROM reported_ethnicity r
+JOIN concept e ON r.ethnicity_cid = e.uid
+JOIN concept s ON r.source_cid = s.uid
+"""
