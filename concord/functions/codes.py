@@ -52,4 +52,4 @@ def iso_date_text(d: Column | str) -> Column:
 def parse_iso_date(text: Column | str) -> Column:
     """Parse yyyy-mm-dd text to a date; malformed text gives null."""
     t = col_(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))

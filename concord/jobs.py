@@ -9,11 +9,16 @@ input folder is only ever read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord import schemas
 from concord.operators import ancestry as anc
 from concord.operators import extract as ex
+from concord.operators import merge as mg
+from concord.operators import nesting
 from concord.operators import profile as pf
 from concord.operators import quality as qa
 from concord.operators import resolve as rs
@@ -22,6 +27,13 @@ from concord.operators import vocabulary as voc
 from concord.policy import (
     CODESYSTEM_ETHNICITY, DEFAULT_POLICY, FOUR_SOURCE_POLICY, POOLED_POLICY, SOURCE_APC,
 )
+from concord.plans import feeds
+from concord.plans import history as hist
+from concord.plans import ingest as ing
+from concord.plans import profile_report as prof
+from concord.session import new_work_dir
+from concord.sources import source_query as src
+from concord.sources import store as st
 from concord.sources.tables import Tables
 
 
@@ -321,6 +333,100 @@ def unknown_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_new_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each derived participant flagged new or already in the store."""
-    from concord.operators import merge as mg
     return mg.split_new_existing(derive_participants(spark, tables_dir),
                                  Tables(spark, tables_dir).participant)
+
+
+def nest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each admitted participant's extracted reports as one nested record."""
+    return nesting.nest_reports(extract_admissions(spark, tables_dir))
+
+
+# Store, merges and loads -----------------------------------------------------
+
+def _work_store(spark: SparkSession, tables_dir: str, purpose: str) -> st.Store:
+    """A fresh store under the shared folder, seeded from the folder's store tables."""
+    return st.bootstrap_store(spark, tables_dir, new_work_dir(spark, purpose))
+
+
+def create_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new empty store seeded with the folder's vocabulary; returns the seeded concepts."""
+    store = st.Store(new_work_dir(spark, "store"), f"store_{uuid.uuid4().hex[:12]}")
+    concepts, _ = st.create_store(spark, store, Tables(spark, tables_dir).concept)
+    return concepts
+
+
+def load_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's vocabulary loaded into a new store with no concepts yet."""
+    store = st.Store(new_work_dir(spark, "store"), f"store_{uuid.uuid4().hex[:12]}")
+    st.create_store(spark, store)
+    loaded, _ = st.load_concepts(spark, store, Tables(spark, tables_dir).concept)
+    return loaded
+
+
+def upsert_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The participant table after merging in the admitted participants."""
+    store = _work_store(spark, tables_dir, "upsert")
+    batch = voc.encode_participants(derive_participants(spark, tables_dir),
+                                    store.read(spark, "concept"))
+    st.replace_table(spark, store, "participant",
+                     mg.upsert_participants(store.read(spark, "participant"), batch))
+    return store.read(spark, "participant")
+
+
+def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored reports after merging in the encoded admission reports."""
+    store = _work_store(spark, tables_dir, "merge")
+    batch = hist.admission_batch(Tables(spark, tables_dir).apc, store.read(spark, "concept"))
+    new = st.log_rows(spark, store, uuid.uuid4().hex, "reported_ethnicity",
+                      mg.new_reports(store.read(spark, "reported_ethnicity"), batch),
+                      schemas.REPORTED_ETHNICITY)
+    st.append_rows(store, "reported_ethnicity", new)
+    return store.read(spark, "reported_ethnicity")
+
+
+def ingest_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the admissions feed into a copy of the store; returns the appended reports."""
+    store = _work_store(spark, tables_dir, "ingest")
+    return ing.ingest_admissions(spark, store, Tables(spark, tables_dir).apc).appended
+
+
+def load_predicted_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the ancestry file into a copy of the store; returns the appended rows."""
+    store = _work_store(spark, tables_dir, "ancestry")
+    return ing.load_predicted_ancestry(spark, store,
+                                       Tables(spark, tables_dir).ancestry_stats).appended
+
+
+# Resolution over time and over every feed ------------------------------------
+
+def resolution_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants whose code the next admissions load would change or create."""
+    t = Tables(spark, tables_dir)
+    return hist.resolution_delta(t.reported_ethnicity, t.apc, t.concept)
+
+
+def resolution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each participant's code changes as the admission extracts are replayed."""
+    t = Tables(spark, tables_dir)
+    return hist.resolution_history(t.reported_ethnicity, t.apc, t.concept)
+
+
+def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw feed to coded reports, resolved with all four sources ranked."""
+    t = Tables(spark, tables_dir)
+    return feeds.resolve_all_feeds(t.apc, t.op, union_registrations(spark, tables_dir), t.concept)
+
+
+def profile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten profiling result tables stacked in one long table."""
+    report = prof.profile_sources(label_observations(spark, tables_dir),
+                                  nonzero_ancestry(spark, tables_dir), persist=False)
+    return prof.as_long_table(report)
+
+
+def read_source_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The production admissions extract run as SQL over the landed hospital tables."""
+    t = Tables(spark, tables_dir)
+    return src.read_source_query(spark, src.ADMISSIONS_EXTRACT_SQL, src.ADMISSIONS_EXTRACT_SCHEMA,
+                                 tables={"apc": t.apc})

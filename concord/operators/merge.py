@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concord.operators.extract import ENCODE_PARTICIPANTS_SQL, ENCODE_REPORTS_SQL
+
 REPORT_COLUMNS = ["participant_id", "ethnicity_cid", "source_cid", "source_date"]
 PARTICIPANT_COLUMNS = ["id", "group_cid", "in_ngrl", "programme_cid"]
 
@@ -62,3 +64,28 @@ def new_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored reports after the merge: all stored rows plus the new batch rows."""
     return existing.select(*REPORT_COLUMNS).unionByName(new_reports(existing, batch))
+
+
+# SQL statements of the merges over the store and admissions tables, used to
+# cross-check the DataFrame plans on another engine.
+
+UPSERT_PARTICIPANTS_SQL = f"""
+WITH batch AS ({ENCODE_PARTICIPANTS_SQL})
+SELECT id, group_cid, in_ngrl, programme_cid FROM participant
+WHERE id NOT IN (SELECT id FROM batch)
+UNION ALL
+SELECT id, group_cid, in_ngrl, programme_cid FROM batch
+"""
+
+NEW_ADMISSION_REPORTS_SQL = f"""
+SELECT participant_id, ethnicity_cid, source_cid, source_date FROM ({ENCODE_REPORTS_SQL}) b
+WHERE participant_id IS NOT NULL AND ethnicity_cid IS NOT NULL
+EXCEPT
+SELECT participant_id, ethnicity_cid, source_cid, source_date FROM reported_ethnicity
+"""
+
+MERGE_REPORTS_SQL = f"""
+SELECT participant_id, ethnicity_cid, source_cid, source_date FROM reported_ethnicity
+UNION ALL
+SELECT * FROM ({NEW_ADMISSION_REPORTS_SQL}) n
+"""
