@@ -88,15 +88,13 @@ def validate_admissions(apc: DataFrame, concept: DataFrame) -> DataFrame:
 def _write_load(spark: SparkSession, store: st.Store, load: str, run: str,
                 invalid: DataFrame, participants: DataFrame, reports: DataFrame) -> LoadResult:
     """Steps 3 to 5 of a load, once everything is validated and encoded."""
-    st.quarantine(store, load, run, invalid)
+    quarantined = st.quarantine(store, load, run, invalid)
     merged = mg.upsert_participants(store.read(spark, "participant"), participants)
     appended = st.log_rows(spark, store, run, "reported_ethnicity",
                            mg.new_reports(store.read(spark, "reported_ethnicity"), reports),
                            schemas.REPORTED_ETHNICITY)
     st.replace_table(spark, store, "participant", merged)
     st.append_rows(store, "reported_ethnicity", appended)
-    quarantined = spark.read.parquet(store.path(f"quarantine/{load}")).where(
-        F.col("run_id") == run)
     return LoadResult(run, appended, quarantined)
 
 
@@ -212,16 +210,14 @@ def load_predicted_ancestry(spark: SparkSession, store: st.Store, stats: DataFra
     run = run_id or uuid.uuid4().hex
     concept = store.read(spark, "concept")
     checked = validate_ancestry(stats, concept, store.read(spark, "participant"))
-    st.quarantine(store, "ancestry", run,
-                  checked.where(F.col("reason").isNotNull())
-                  .select("participant_id", "ancestry", "value", "reason"))
+    quarantined = st.quarantine(store, "ancestry", run,
+                                checked.where(F.col("reason").isNotNull())
+                                .select("participant_id", "ancestry", "value", "reason"))
     appended = st.log_rows(spark, store, run, "predicted_ancestry",
                            checked.where(F.col("reason").isNull())
                            .select("participant_id", "ancestry_cid", "prop"),
                            schemas.PREDICTED_ANCESTRY)
     st.append_rows(store, "predicted_ancestry", appended)
-    quarantined = spark.read.parquet(store.path("quarantine/ancestry")).where(
-        F.col("run_id") == run)
     return LoadResult(run, appended, quarantined)
 
 

@@ -231,10 +231,17 @@ def append_rows(store: Store, table: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(store.path(table))
 
 
-def quarantine(store: Store, load: str, run: str, rows: DataFrame) -> None:
-    """Append rejected rows, with their reason, to the load's quarantine log."""
-    (rows.withColumn("run_id", F.lit(run))
-     .write.mode("append").partitionBy("run_id").parquet(store.path(f"quarantine/{load}")))
+def quarantine(store: Store, load: str, run: str, rows: DataFrame) -> DataFrame:
+    """Write a run's rejected rows, with their reason, to the load's quarantine log.
+
+    Each run owns the folder ``quarantine/<load>/run_id=<run>``, which a retry
+    of the same run overwrites; reading ``quarantine/<load>`` gives every run
+    with its ``run_id``. Returns this run's rows as written.
+    """
+    path = store.path(f"quarantine/{load}/run_id={run}")
+    rows.write.mode("overwrite").parquet(path)
+    return (rows.sparkSession.read.schema(rows.schema).parquet(path)
+            .withColumn("run_id", F.lit(run)))
 
 
 def bootstrap_store(spark: SparkSession, tables_dir: str, root: str,
