@@ -421,7 +421,8 @@ def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten profiling result tables stacked in one long table."""
     report = prof.profile_sources(label_observations(spark, tables_dir),
-                                  nonzero_ancestry(spark, tables_dir), persist=False)
+                                  nonzero_ancestry(spark, tables_dir),
+                                  work_dir=new_work_dir(spark, "profile"))
     return prof.as_long_table(report)
 
 

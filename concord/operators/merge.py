@@ -51,6 +51,19 @@ def upsert_participants(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*PARTICIPANT_COLUMNS).unionByName(batch.select(*PARTICIPANT_COLUMNS))
 
 
+def changed_participants(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows that are not already stored exactly as they are (nulls equal).
+
+    When this is empty, the upsert would rewrite the table unchanged.
+    """
+    stored = existing.select(*[F.col(c).alias(f"_s_{c}") for c in PARTICIPANT_COLUMNS])
+    same = None
+    for c in PARTICIPANT_COLUMNS:
+        cond = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        same = cond if same is None else same & cond
+    return batch.select(*PARTICIPANT_COLUMNS).join(stored, same, "left_anti")
+
+
 def new_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct batch reports equal to no stored report in all four columns.
 

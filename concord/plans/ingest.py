@@ -3,7 +3,8 @@
 Every load follows the same order, so a stop at any point can be repaired by
 running it again:
 
-1. read and validate everything; rejected rows get a reason;
+1. read and validate everything, staging the checked rows in the run's
+   folder so the later steps read them once; rejected rows get a reason;
 2. fail before any write if the vocabulary lacks what the load needs;
 3. write the quarantine log, then stage the rows to append in the run's load
    log (so later steps do not recompute them against a changed store);
@@ -53,15 +54,20 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def _require_codesystems(concept: DataFrame) -> None:
-    missing = [r["codesystem"] for r in qa.missing_codesystems(concept).collect()]
+def _require_vocabulary(concept: DataFrame, source: str | None = None) -> None:
+    """Fail unless every required code system, and ``source`` if given, has concepts.
+
+    One small aggregate over the vocabulary answers both questions.
+    """
+    present = {r["codesystem"]: r["has_source"] for r in (
+        concept.groupBy("codesystem")
+        .agg(F.bool_or((F.col("codesystem") == CODESYSTEM_SOURCE)
+                       & (F.col("concept_code") == F.lit(source))).alias("has_source"))
+        .collect())}
+    missing = [c for c in qa.REQUIRED_CODESYSTEMS if c not in present]
     if missing:
         raise MissingVocabularyError(f"code systems without concepts: {', '.join(missing)}")
-
-
-def _require_source(concept: DataFrame, source: str) -> None:
-    if not voc.codesystem_lookup(concept, CODESYSTEM_SOURCE).where(
-            F.col("concept_code") == source).limit(1).collect():
+    if source is not None and not present.get(CODESYSTEM_SOURCE):
         raise MissingVocabularyError(f"source {source!r} is not in the vocabulary")
 
 
@@ -89,11 +95,14 @@ def _write_load(spark: SparkSession, store: st.Store, load: str, run: str,
                 invalid: DataFrame, participants: DataFrame, reports: DataFrame) -> LoadResult:
     """Steps 3 to 5 of a load, once everything is validated and encoded."""
     quarantined = st.quarantine(store, load, run, invalid)
-    merged = mg.upsert_participants(store.read(spark, "participant"), participants)
+    stored_people = store.read(spark, "participant")
+    changed = mg.changed_participants(stored_people, participants).limit(1).count() > 0
     appended = st.log_rows(spark, store, run, "reported_ethnicity",
                            mg.new_reports(store.read(spark, "reported_ethnicity"), reports),
                            schemas.REPORTED_ETHNICITY)
-    st.replace_table(spark, store, "participant", merged)
+    if changed:
+        st.replace_table(spark, store, "participant",
+                         mg.upsert_participants(stored_people, participants))
     st.append_rows(store, "reported_ethnicity", appended)
     return LoadResult(run, appended, quarantined)
 
@@ -112,9 +121,8 @@ def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
     """
     run = run_id or uuid.uuid4().hex
     concept = store.read(spark, "concept")
-    _require_codesystems(concept)
-    _require_source(concept, SOURCE_APC)
-    checked = validate_admissions(apc, concept)
+    _require_vocabulary(concept, SOURCE_APC)
+    checked = st.stage(spark, store, run, "checked", validate_admissions(apc, concept))
     valid = checked.where(F.col("reason").isNull())
     participants = voc.encode_participants(
         ex.derive_participants(valid.select(F.col("participant_id").alias("id")),
@@ -164,11 +172,12 @@ def ingest_records(spark: SparkSession, store: st.Store, records: DataFrame,
     """
     run = run_id or uuid.uuid4().hex
     concept = store.read(spark, "concept")
-    _require_codesystems(concept)
+    _require_vocabulary(concept)
     people, flat = nesting.flatten_records(records)
     people = mg.check_unique_ids(qa.apply_defaults(people.where(F.col("id").isNotNull())))
-    participants = voc.encode_participants(people, concept)
-    checked = validate_records(flat, concept)
+    participants = st.stage(spark, store, run, "participants",
+                            voc.encode_participants(people, concept))
+    checked = st.stage(spark, store, run, "checked", validate_records(flat, concept))
     valid = checked.where(F.col("reason").isNull()).select(*mg.REPORT_COLUMNS)
     invalid = checked.where(F.col("reason").isNotNull()).select(
         "participant_id", "ethnicity_code", "source", "source_date_text", "reason")

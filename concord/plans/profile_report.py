@@ -1,9 +1,10 @@
 """The source-profiling report: ten result tables over the feeds and the ancestry file.
 
 Nine tables derive from one labelled observation frame and the tenth from
-the non-zero ancestry proportions. When the tables are computed one by one,
-the labelled frame is persisted (memory, spilling to disk) so the feeds are
-read once; a lost executor's blocks are recomputed from the lineage.
+the non-zero ancestry proportions. Given a work folder on shared storage, the
+labelled frame is written there once and the nine tables read it back, so the
+feed joins run once and a lost executor costs no recomputation of them.
+Without one, the frame is persisted (memory, spilling to disk) instead.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ REPORT_TABLES = (
 
 
 def profile_sources(labelled: DataFrame, nonzero_ancestry: DataFrame,
-                    persist: bool = True) -> dict[str, DataFrame]:
+                    work_dir: str | None = None) -> dict[str, DataFrame]:
     """The ten result tables, by name."""
-    if persist:
+    if work_dir:
+        path = f"{work_dir.rstrip('/')}/labelled_observations"
+        labelled.write.mode("errorifexists").parquet(path)
+        labelled = labelled.sparkSession.read.schema(labelled.schema).parquet(path)
+    else:
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     profile = pf.participant_profile(labelled)
     label_mode = pf.strict_mode(labelled, "ethnicity_label")

@@ -227,6 +227,18 @@ def log_rows(spark: SparkSession, store: Store, run: str, table: str, rows: Data
     return spark.read.schema(schema).parquet(path)
 
 
+def stage(spark: SparkSession, store: Store, run: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write intermediate rows of a run to ``loads/<run>/<name>`` and read them back.
+
+    Later steps of the run then read the written rows instead of recomputing
+    them; the plan's lineage stops here, and the rows survive the loss of the
+    executors that computed them.
+    """
+    path = store.path(f"loads/{run}/{name}")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def append_rows(store: Store, table: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(store.path(table))
 
