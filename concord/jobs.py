@@ -322,6 +322,16 @@ def quarantine_invalid_admissions(spark: SparkSession, tables_dir: str) -> DataF
     return qa.quarantine_admissions(t.apc, t.concept)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission rows rejected per extract and reason, to follow feed quality."""
+    return qa.quarantine_summary(quarantine_invalid_admissions(spark, tables_dir))
+
+
+def source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each multi-source participant's sources agree when resolved alone."""
+    return rs.source_agreement(_decoded(Tables(spark, tables_dir)), FOUR_SOURCE_POLICY)
+
+
 def unknown_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw code values per feed that match no vocabulary code."""
     t = Tables(spark, tables_dir)

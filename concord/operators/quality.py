@@ -148,6 +148,11 @@ def quarantine_admissions(apc: DataFrame, concept: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Rejected admission rows per extract and reason: ``(extract_date, reason, n)``."""
+    return quarantined.groupBy("extract_date", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def unknown_code_counts(feeds: dict[str, tuple[DataFrame, str]], concept: DataFrame) -> DataFrame:
     """Per feed, raw code values matching no vocabulary code: ``(feed, raw_value, n)``.
 
@@ -217,3 +222,9 @@ UNKNOWN_CODE_COUNTS_SQL = "\nUNION ALL\n".join(
     for feed, col in (("apc", "ethnos"), ("op", "ethnos"),
                       ("cancer_registration", "ethnicity_id"),
                       ("rare_diseases_registration", "ethnicity_id")))
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT extract_date, reason, count(*) AS n
+FROM ({QUARANTINE_INVALID_ADMISSIONS_SQL}) q
+GROUP BY extract_date, reason
+"""
