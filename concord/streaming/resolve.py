@@ -12,10 +12,15 @@ participant's answer is the best key any of its groups has reached. The
 maintained table therefore keeps each participant's best key, and a batch is
 merged by taking, per participant, the better of the stored and the new key.
 That merge is idempotent, which makes a replayed batch harmless.
+
+The table is partitioned into hash buckets of the participant id. A batch
+reads and rewrites only the buckets its participants fall in (dynamic
+partition overwrite), so a small batch does not rewrite the whole table.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +32,12 @@ from concord.session import dimension
 from concord.sources.store import path_exists, remove_own_path
 
 KEY = "best_key"
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 32
+
+
+def bucket_of(participant_id, buckets: int):
+    return F.pmod(F.xxhash64(participant_id), F.lit(buckets)).cast("int")
 
 
 def _key(policy: ResolutionPolicy):
@@ -46,7 +57,7 @@ def maintained_path(output_dir: str) -> str:
 def read_maintained(spark: SparkSession, output_dir: str,
                     policy: ResolutionPolicy = DEFAULT_POLICY) -> DataFrame:
     """The maintained table as ``(participant_id, best_ethnicity_code)``."""
-    table = spark.read.parquet(maintained_path(output_dir))
+    table = spark.read.parquet(maintained_path(output_dir)).drop(BUCKET)
     answer = (F.when(F.col(f"{KEY}.tier") == 0, F.col(f"{KEY}.ethnicity_code"))
               .when(F.col(f"{KEY}.tier") == 1, F.lit(policy.other_code))
               .otherwise(F.lit(policy.fallback_code)))
@@ -57,8 +68,13 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
                             output_dir: str, checkpoint_dir: str,
                             policy: ResolutionPolicy = DEFAULT_POLICY,
                             files_per_batch: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Start maintaining ``<output_dir>/resolved`` from report files in ``reports_dir``."""
+                            available_now: bool = True,
+                            buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Start maintaining ``<output_dir>/resolved`` from report files in ``reports_dir``.
+
+    ``buckets`` fixes the table's hash partitioning; keep it for the life of
+    the table.
+    """
     if policy.pooled:
         raise ValueError("the maintained resolution supports per-source counting only")
     reader = spark.readStream.schema(schemas.REPORTED_ETHNICITY)
@@ -80,16 +96,30 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
     table = maintained_path(output_dir)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
+        if changed.isEmpty():
+            return
         session = changed.sparkSession
-        batch_best = (rs.ranked_groups(changed, policy)
-                      .groupBy("participant_id").agg(F.min(_key(policy)).alias(KEY)))
-        if path_exists(session, table):
-            current = session.read.parquet(table)
-            batch_best = (current.unionByName(batch_best)
-                          .groupBy("participant_id").agg(F.min(KEY).alias(KEY)))
+        best = (rs.ranked_groups(changed, policy)
+                .groupBy("participant_id").agg(F.min(_key(policy)).alias(KEY))
+                .withColumn(BUCKET, bucket_of(F.col("participant_id"), buckets))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        schema = best.schema
+        if not path_exists(session, table):
+            best.repartition(BUCKET).write.partitionBy(BUCKET).parquet(table)
+            best.unpersist()
+            return
+        # At most ``buckets`` small integers: the partitions this batch touches.
+        touched = [r[BUCKET] for r in best.select(BUCKET).distinct().collect()]
+        current = session.read.schema(schema).parquet(table).where(F.col(BUCKET).isin(touched))
+        merged_rows = (current.unionByName(best)
+                       .groupBy("participant_id", BUCKET).agg(F.min(KEY).alias(KEY))
+                       .select(*schema.names))
+        # The table cannot be overwritten while it is read: stage the merged buckets first.
         staging = f"{output_dir.rstrip('/')}/staging/batch-{batch_id}"
-        batch_best.write.mode("overwrite").parquet(staging)
-        session.read.parquet(staging).write.mode("overwrite").parquet(table)
+        merged_rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        best.unpersist()
+        (session.read.schema(schema).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
         remove_own_path(session, staging)
 
     writer = (groups.writeStream.outputMode("update").foreachBatch(merge)
