@@ -62,8 +62,8 @@ def as_long_table(report: dict[str, DataFrame]) -> DataFrame:
         if name == "ancestry_histogram":
             grouping, key, value = F.col("ancestry"), F.col("bin").cast("string"), F.col("n")
         else:
-            grouping, key, value = F.lit(None).cast("string"), F.col(cols[0]).cast("string"), \
-                F.col(cols[1])
+            grouping = F.lit(None).cast("string")
+            key, value = F.col(cols[0]).cast("string"), F.col(cols[1])
         parts.append(df.select(F.lit(name).alias("result"), grouping.alias("grouping"),
                                key.alias("key"), value.cast("double").alias("value")))
     out = parts[0]
@@ -76,3 +76,25 @@ def write_report(report: dict[str, DataFrame], folder: str) -> None:
     """Write each result table to ``<folder>/<name>`` as Parquet."""
     for name, df in report.items():
         df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
+
+
+def _long_sql(name: str, sql: str, key: str, value: str, grouping: str = "CAST(NULL AS VARCHAR)") -> str:
+    return (f"SELECT '{name}' AS result, {grouping} AS grouping, CAST({key} AS VARCHAR) AS key, "
+            f"CAST({value} AS DOUBLE) AS value FROM ({sql}) t")
+
+
+# The report's long table as SQL over the feed tables, used to cross-check the
+# DataFrame plan on another engine.
+PROFILE_SOURCES_SQL = "\nUNION ALL\n".join([
+    _long_sql("label_counts", pf.LABEL_COUNTS_SQL, "ethnicity_label", "n"),
+    _long_sql("supercat_counts", pf.SUPERCAT_COUNTS_SQL, "ethnicity_supercat", "n"),
+    _long_sql("label_shares", pf.LABEL_SHARES_SQL, "ethnicity_label", "share"),
+    _long_sql("supercat_shares", pf.SUPERCAT_SHARES_SQL, "ethnicity_supercat", "share"),
+    _long_sql("label_mode_counts", pf.LABEL_MODE_COUNTS_SQL, "mode", "n"),
+    _long_sql("supercat_mode_counts", pf.SUPERCAT_MODE_COUNTS_SQL, "mode", "n"),
+    _long_sql("records_histogram", pf.RECORDS_HISTOGRAM_SQL, "bin_centre", "n"),
+    _long_sql("distinct_codes_histogram", pf.DISTINCT_CODES_HISTOGRAM_SQL, "bin_centre", "n"),
+    _long_sql("distinct_usable_codes_histogram", pf.DISTINCT_USABLE_CODES_HISTOGRAM_SQL,
+              "bin_centre", "n"),
+    _long_sql("ancestry_histogram", anc.ANCESTRY_HISTOGRAM_SQL, "bin", "n", grouping="ancestry"),
+])

@@ -18,7 +18,10 @@ def build_session(app_name: str = "concord", master: str | None = None,
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions and turns joins whose side proves small at run time into
-    broadcast joins. Time stamps are read and written in UTC.
+    broadcast joins. Automatic broadcasts rest only on those measured sizes,
+    never on file-size estimates made before the job runs; dimension tables
+    are broadcast explicitly after a row-count check (:func:`dimension`).
+    Time stamps are read and written in UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,8 @@ def build_session(app_name: str = "concord", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+               .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
@@ -51,14 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write to the shared folder."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/concord-{purpose}-{uuid.uuid4().hex}"
