@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and a folder of tables and returns a frame.
 
-A folder holds one ``<name>.parquet`` per store table, feed and reference
+A folder holds one ``<name>.parquet`` per store table, feed and lookup
 file (see :mod:`concord.schemas`). Jobs that write (loads, merges, streams)
 work on a fresh store under the cluster's shared folder
 (``spark.checkpoint.dir``), seeded from the folder's store tables, so the

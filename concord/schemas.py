@@ -55,7 +55,7 @@ RARE_DISEASES_REGISTRATION = _struct(
 RARE_DISEASES_SUBJECT = _struct(("id", L), ("message_id", L))
 RARE_DISEASES_MESSAGE = _struct(("id", L), ("metadata_date", TS), ("message_type", S))
 
-# Reference files.
+# Lookup files.
 ETHNICITY_CATEGORY = _struct(("ethnicity_id", S), ("ethnicity_label", S), ("ethnicity_supercat", S))
 ANCESTRY_STATS = _struct(
     ("participant_id", S), ("platekey", S),

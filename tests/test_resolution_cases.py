@@ -15,7 +15,7 @@ from helpers import as_dict, reports, vocabulary
 APC, DAMS = "hes_apc", "dams"
 
 # Cases a to g: one participant each, reports dated 1 January of the year.
-REFERENCE_CASES = {
+BASIC_CASES = {
     "a": ([("A", DAMS, 2000), ("B", APC, 1900), ("C", APC, 1900)], "A"),   # latest date
     "b": ([("A", DAMS, 2000), ("B", APC, 1900), ("A", APC, 1900)], "A"),   # latest date
     "c": ([("A", DAMS, 1900), ("B", APC, 1900), ("C", DAMS, 1900)], "B"),  # source rank
@@ -44,7 +44,7 @@ def _rows(cases):
             for code, source, year in reps]
 
 
-@pytest.mark.parametrize("cases", [REFERENCE_CASES, EXTRA_CASES], ids=["reference", "extra"])
+@pytest.mark.parametrize("cases", [BASIC_CASES, EXTRA_CASES], ids=["basic", "extra"])
 def test_cases(spark, cases):
     got = as_dict(rs.resolve_best(reports(spark, _rows(cases)), vocabulary(spark)),
                   "participant_id", "best_ethnicity_code")
@@ -101,7 +101,7 @@ def test_order_and_batches_do_not_matter(spark):
 
 
 def test_explained(spark):
-    cases = {**REFERENCE_CASES, **EXTRA_CASES}
+    cases = {**BASIC_CASES, **EXTRA_CASES}
     decoded = rs.resolution_reports(reports(spark, _rows(cases)), vocabulary(spark))
     got = as_dict(rs.resolve_explained(decoded), "participant_id", "decided_by")
     assert got["a"] == "date" and got["c"] == "source" and got["d"] == "population"
@@ -113,10 +113,10 @@ def test_published_view_matches_dataframe(spark, tmp_path):
     from concord.sources import store as st
     store = st.Store(str(tmp_path / "store"), "view_check")
     st.create_store(spark, store, vocabulary(spark).drop("uid"))
-    rows = _rows(REFERENCE_CASES)
+    rows = _rows(BASIC_CASES)
     reports(spark, rows).write.mode("append").parquet(store.path("reported_ethnicity"))
     st.publish(spark, store)
     view = as_dict(spark.table(store.table_name(st.RESOLVED_VIEW)), "participant_id",
                    "best_ethnicity_code")
-    assert view == {pid: expected for pid, (_, expected) in REFERENCE_CASES.items()}
+    assert view == {pid: expected for pid, (_, expected) in BASIC_CASES.items()}
     st.drop_store(spark, store)
