@@ -58,6 +58,11 @@ def proportion_table(df: DataFrame, column: str) -> DataFrame:
             .select(column, (F.col("n") / total).alias("share")))
 
 
+def order_by_frequency(table: DataFrame, value: str, measure: str = "n") -> DataFrame:
+    """A frequency or share table sorted largest first, ties by value, nulls last."""
+    return table.orderBy(F.col(measure).desc(), F.col(value).asc_nulls_last())
+
+
 def participant_profile(labelled: DataFrame) -> DataFrame:
     """Per participant: records, and distinct codes with and without a supercategory.
 
