@@ -39,6 +39,11 @@ def _state_zero():
     return F.lit("0001-01-01").cast("date")
 
 
+def _state_one():
+    """Availability of the reports of the next load, in a one-step replay."""
+    return F.lit("0001-01-02").cast("date")
+
+
 def admission_batch(apc: DataFrame, concept: DataFrame) -> DataFrame:
     """The encoded admission reports a merge would add: valid id and code."""
     encoded = voc.encode_reports(ex.extract_admissions(apc), concept, SOURCE_APC)
@@ -50,16 +55,18 @@ def resolution_delta(reports: DataFrame, apc: DataFrame, concept: DataFrame,
     """Participants whose resolved code the next admissions merge changes or creates.
 
     Output ``(participant_id, before_code, after_code)``; ``before_code`` is
-    null for participants the store cannot resolve yet.
+    null for participants the store cannot resolve yet. One pass: stored
+    reports are state 0 and the load's reports state 1 of the same running
+    resolution that :func:`resolution_history` uses.
     """
-    before = rs.resolve_best(reports, concept, policy).select(
-        "participant_id", F.col("best_ethnicity_code").alias("before_code"))
-    merged = mg.merge_reports(reports, admission_batch(apc, concept))
-    after = rs.resolve_best(merged, concept, policy).select(
-        "participant_id", F.col("best_ethnicity_code").alias("after_code"))
-    return (after.join(before, "participant_id", "left")
-            .where(F.col("before_code").isNull() | (F.col("before_code") != F.col("after_code")))
-            .select("participant_id", "before_code", "after_code"))
+    delivered = _extract_reports(apc, concept).withColumn("available", _state_one())
+    coded = _resolved_over_time(reports, delivered, concept, policy)
+    return (coded
+            .where(F.col("available") == _state_one())
+            .where(F.col("_previous").isNull()
+                   | (F.col("_previous") != F.col("best_ethnicity_code")))
+            .select("participant_id", F.col("_previous").alias("before_code"),
+                    F.col("best_ethnicity_code").alias("after_code")))
 
 
 def _extract_reports(apc: DataFrame, concept: DataFrame) -> DataFrame:
@@ -89,9 +96,26 @@ def resolution_history(reports: DataFrame, apc: DataFrame, concept: DataFrame,
     later extract that changes its code. Changes within the stored reports
     themselves (state 0) are not rows.
     """
+    coded = _resolved_over_time(reports, _extract_reports(apc, concept), concept, policy)
+    return (coded
+            .where((F.col("available") != _state_zero())
+                   & (F.col("_previous").isNull()
+                      | (F.col("_previous") != F.col("best_ethnicity_code"))))
+            .select("participant_id", F.col("available").alias("extract_date"),
+                    "best_ethnicity_code"))
+
+
+def _resolved_over_time(reports: DataFrame, delivered: DataFrame, concept: DataFrame,
+                        policy: ResolutionPolicy) -> DataFrame:
+    """Each participant's code at every availability where it has new reports.
+
+    ``delivered`` holds decoded reports with an ``available`` date; stored
+    reports are available at state 0. Output ``(participant_id, available,
+    best_ethnicity_code, _previous)``, where ``_previous`` is the code at the
+    participant's preceding availability (null at its first).
+    """
     stored = rs.resolution_reports(reports, concept).withColumn(
         "available", _state_zero())
-    delivered = _extract_reports(apc, concept)
     first_seen = (stored.unionByName(delivered)
                   .groupBy(*rs.REPORT_KEY).agg(F.min("available").alias("available")))
     arrivals = (first_seen
@@ -122,13 +146,7 @@ def resolution_history(reports: DataFrame, apc: DataFrame, concept: DataFrame,
     coded = best.select("participant_id", "available", answer.alias("best_ethnicity_code"))
     previous = F.lag("best_ethnicity_code").over(
         Window.partitionBy("participant_id").orderBy("available"))
-    return (coded
-            .withColumn("_previous", previous)
-            .where((F.col("available") != _state_zero())
-                   & (F.col("_previous").isNull()
-                      | (F.col("_previous") != F.col("best_ethnicity_code"))))
-            .select("participant_id", F.col("available").alias("extract_date"),
-                    "best_ethnicity_code"))
+    return coded.withColumn("_previous", previous)
 
 
 # The same jobs as SQL over the store and admissions tables, used to
