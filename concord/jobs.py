@@ -332,6 +332,11 @@ def source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.source_agreement(_decoded(Tables(spark, tables_dir)), FOUR_SOURCE_POLICY)
 
 
+def source_pair_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of sources: participants both report, and the share they differ on."""
+    return rs.source_pair_agreement(_decoded(Tables(spark, tables_dir)), FOUR_SOURCE_POLICY)
+
+
 def unknown_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw code values per feed that match no vocabulary code."""
     t = Tables(spark, tables_dir)

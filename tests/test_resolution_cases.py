@@ -120,3 +120,26 @@ def test_published_view_matches_dataframe(spark, tmp_path):
                    "best_ethnicity_code")
     assert view == {pid: expected for pid, (_, expected) in BASIC_CASES.items()}
     st.drop_store(spark, store)
+
+
+def test_source_pair_agreement(spark):
+    AE, OP = "hes_ae", "hes_op"
+    rows = [
+        ("p1", "A", APC, 2000), ("p1", "A", APC, 2000), ("p1", "A", AE, 2000),
+        ("p1", "B", OP, 2000),
+        ("p2", "A", APC, 2000), ("p2", "A", APC, 2001), ("p2", "S", DAMS, 2000),
+        ("p3", "C", OP, 2000),                           # one source only
+        ("p4", "99", AE, 2000), ("p4", "Z", DAMS, 2000),  # both fall back to 99
+        (None, "A", APC, 2000), (None, "B", DAMS, 2000),  # no participant: left out
+    ]
+    decoded = rs.resolution_reports(reports(spark, rows), vocabulary(spark))
+    got = {(r["source_a"], r["source_b"]): (r["n_both"], r["n_differ"], r["share_differ"])
+           for r in rs.source_pair_agreement(decoded, FOUR_SOURCE_POLICY).collect()}
+    assert got == {
+        (APC, AE): (1, 0, 0.0),
+        (APC, OP): (1, 1, 1.0),
+        (APC, DAMS): (1, 1, 1.0),
+        (AE, OP): (1, 1, 1.0),
+        (AE, DAMS): (1, 0, 0.0),
+        (OP, DAMS): (0, 0, None),
+    }
