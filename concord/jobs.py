@@ -421,6 +421,12 @@ def resolution_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.resolution_delta(t.reported_ethnicity, t.apc, t.concept)
 
 
+def late_report_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants whose code changes once late-delivered admission reports count."""
+    t = Tables(spark, tables_dir)
+    return hist.late_report_effect(t.reported_ethnicity, t.apc, t.concept)
+
+
 def resolution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each participant's code changes as the admission extracts are replayed."""
     t = Tables(spark, tables_dir)

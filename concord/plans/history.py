@@ -19,7 +19,7 @@ at most one row per (code, source, extract), never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.functions.codes import keeps_code
@@ -105,6 +105,47 @@ def resolution_history(reports: DataFrame, apc: DataFrame, concept: DataFrame,
                     "best_ethnicity_code"))
 
 
+def due_extract(admitted: Column, first_extract: Column) -> Column:
+    """The extract that should deliver a report of day ``admitted``.
+
+    Extracts are cut at quarter ends, so an admission is due in the extract
+    at the end of its own quarter; admissions from before the first extract
+    are due in that first one.
+    """
+    quarter_end = F.last_day(F.add_months(F.trunc(admitted, "quarter"), 2))
+    return F.greatest(quarter_end, first_extract)
+
+
+def late_report_effect(reports: DataFrame, apc: DataFrame, concept: DataFrame,
+                       policy: ResolutionPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Participants whose resolved code changes once late admission reports count.
+
+    A valid admission report is late when every row delivering it came in an
+    extract after the one due for its admission day (:func:`due_extract`); a
+    row without an extract date counts as on time. Output
+    ``(participant_id, on_time_code, with_late_code)``: the code from the
+    stored reports and the on-time reports, and the code once the late ones
+    are added. ``on_time_code`` is null for participants that only late
+    reports bring in. One pass, as in :func:`resolution_delta`: on-time
+    reports are state 0 and late ones state 1 of the running resolution.
+
+    The first extract date is one global minimum, read before the plan is
+    built.
+    """
+    first_extract = apc.agg(F.min("extract_date")).first()[0]
+    delivered = _extract_reports(apc, concept)
+    late = delivered["available"] > due_extract(F.col("source_date"), F.lit(first_extract))
+    staged = delivered.withColumn(
+        "available", F.when(late, _state_one()).otherwise(_state_zero()))
+    coded = _resolved_over_time(reports, staged, concept, policy)
+    return (coded
+            .where(F.col("available") == _state_one())
+            .where(F.col("_previous").isNull()
+                   | (F.col("_previous") != F.col("best_ethnicity_code")))
+            .select("participant_id", F.col("_previous").alias("on_time_code"),
+                    F.col("best_ethnicity_code").alias("with_late_code")))
+
+
 def _resolved_over_time(reports: DataFrame, delivered: DataFrame, concept: DataFrame,
                         policy: ResolutionPolicy) -> DataFrame:
     """Each participant's code at every availability where it has new reports.
@@ -189,3 +230,42 @@ SELECT participant_id, e AS extract_date, best_ethnicity_code
 FROM changes
 WHERE e <> DATE '0001-01-01' AND (previous IS NULL OR previous <> best_ethnicity_code)
 """
+
+# Brute force: the store plus on-time admission reports, and the store plus
+# all of them, each resolved on its own.
+LATE_REPORT_EFFECT_SQL = f"""
+WITH stored AS {decoded_sql()},
+delivered AS (
+    SELECT participant_id, ethnos AS ethnicity_code, 'hes_apc' AS source,
+           CAST(admidate AS DATE) AS source_date,
+           coalesce(extract_date > greatest(
+               last_day(CAST(date_trunc('quarter', CAST(admidate AS DATE)) AS DATE)
+                        + INTERVAL 2 MONTH),
+               (SELECT min(extract_date) FROM apc)), false) AS late_row
+    FROM apc
+    WHERE ethnos IS NOT NULL AND ethnos NOT IN ('0', '1', '2', '3', '4', '5', '6', '7', '8', '9')
+      AND admidate IS NOT NULL AND participant_id IS NOT NULL
+      AND ethnos IN (SELECT concept_code FROM concept WHERE codesystem = 'reported_ethnicity_code')
+),
+admitted AS (
+    SELECT participant_id, ethnicity_code, source, source_date, bool_and(late_row) AS late
+    FROM delivered
+    GROUP BY participant_id, ethnicity_code, source, source_date
+),
+on_time AS (
+    SELECT participant_id, ethnicity_code, source, source_date FROM stored
+    UNION
+    SELECT participant_id, ethnicity_code, source, source_date FROM admitted WHERE NOT late
+),
+everything AS (
+    SELECT participant_id, ethnicity_code, source, source_date FROM stored
+    UNION
+    SELECT participant_id, ethnicity_code, source, source_date FROM admitted
+),
+before AS ({resolved_sql("on_time")}),
+after AS ({resolved_sql("everything")})
+SELECT a.participant_id, b.best_ethnicity_code AS on_time_code,
+       a.best_ethnicity_code AS with_late_code
+FROM after a LEFT JOIN before b ON b.participant_id = a.participant_id
+WHERE b.best_ethnicity_code IS NULL OR b.best_ethnicity_code <> a.best_ethnicity_code
+"""
