@@ -337,6 +337,11 @@ def source_pair_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.source_pair_agreement(_decoded(Tables(spark, tables_dir)), FOUR_SOURCE_POLICY)
 
 
+def rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants whose code differs between the per-source, pooled and four-source rules."""
+    return rs.rule_disagreement(_decoded(Tables(spark, tables_dir)))
+
+
 def unknown_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw code values per feed that match no vocabulary code."""
     t = Tables(spark, tables_dir)
