@@ -426,6 +426,12 @@ def resolution_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.resolution_delta(t.reported_ethnicity, t.apc, t.concept)
 
 
+def code_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of resolved-code changes per (from, to) pair as the extracts are replayed."""
+    t = Tables(spark, tables_dir)
+    return hist.code_transitions(t.reported_ethnicity, t.apc, t.concept)
+
+
 def late_report_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Participants whose code changes once late-delivered admission reports count."""
     t = Tables(spark, tables_dir)

@@ -105,6 +105,26 @@ def resolution_history(reports: DataFrame, apc: DataFrame, concept: DataFrame,
                     "best_ethnicity_code"))
 
 
+def code_transitions(reports: DataFrame, apc: DataFrame, concept: DataFrame,
+                     policy: ResolutionPolicy = DEFAULT_POLICY) -> DataFrame:
+    """How often replayed extracts move a resolved code from one value to another.
+
+    Output ``(from_code, to_code, n_changes, n_participants)``: every change
+    of :func:`resolution_history` that has a code before it (the store's, or
+    an earlier extract's), counted per pair of codes. First resolutions are
+    not changes.
+    """
+    coded = _resolved_over_time(reports, _extract_reports(apc, concept), concept, policy)
+    changes = coded.where((F.col("available") != _state_zero())
+                          & F.col("_previous").isNotNull()
+                          & (F.col("_previous") != F.col("best_ethnicity_code")))
+    return (changes
+            .groupBy(F.col("_previous").alias("from_code"),
+                     F.col("best_ethnicity_code").alias("to_code"))
+            .agg(F.count(F.lit(1)).alias("n_changes"),
+                 F.count_distinct("participant_id").alias("n_participants")))
+
+
 def due_extract(admitted: Column, first_extract: Column) -> Column:
     """The extract that should deliver a report of day ``admitted``.
 
@@ -202,7 +222,7 @@ FROM after a LEFT JOIN before b ON b.participant_id = a.participant_id
 WHERE b.best_ethnicity_code IS NULL OR b.best_ethnicity_code <> a.best_ethnicity_code
 """
 
-RESOLUTION_HISTORY_SQL = f"""
+_REPLAY_SQL = f"""
 WITH stored AS {decoded_sql()},
 delivered AS (
     SELECT DISTINCT participant_id, ethnos AS ethnicity_code, 'hes_apc' AS source,
@@ -226,11 +246,22 @@ changes AS (
            lag(best_ethnicity_code) OVER (PARTITION BY participant_id ORDER BY e) AS previous
     FROM resolved
 )
+"""
+
+RESOLUTION_HISTORY_SQL = _REPLAY_SQL + """
 SELECT participant_id, e AS extract_date, best_ethnicity_code
 FROM changes
 WHERE e <> DATE '0001-01-01' AND (previous IS NULL OR previous <> best_ethnicity_code)
 """
 
+CODE_TRANSITIONS_SQL = _REPLAY_SQL + """
+SELECT previous AS from_code, best_ethnicity_code AS to_code, count(*) AS n_changes,
+       count(DISTINCT participant_id) AS n_participants
+FROM changes
+WHERE e <> DATE '0001-01-01' AND previous IS NOT NULL AND previous <> best_ethnicity_code
+GROUP BY previous, best_ethnicity_code
+"""
+
 # Brute force: the store plus on-time admission reports, and the store plus
 # all of them, each resolved on its own.
 LATE_REPORT_EFFECT_SQL = f"""
