@@ -56,3 +56,18 @@ def test_due_extract_is_quarter_end_or_first_extract(spark):
     due = df.select(hist.due_extract(F.col("admitted"), F.lit(dt.date(2020, 3, 31))).alias("d"))
     assert [r["d"] for r in due.collect()] == [
         dt.date(2020, 3, 31), dt.date(2020, 3, 31), dt.date(2020, 12, 31), dt.date(2020, 3, 31)]
+
+
+def test_code_transitions(spark):
+    day, ts = dt.date, dt.datetime
+    stored = reports(spark, [("p1", "A", DAMS, 2000)])
+    apc = _apc(spark, [
+        ("p1", "B", ts(2020, 1, 10), day(2020, 3, 31)),   # A to B: a later report
+        ("p1", "C", ts(2020, 5, 1), day(2020, 6, 30)),    # B to C
+        ("p2", "A", ts(2020, 1, 5), day(2020, 3, 31)),    # first resolution: no change
+        ("p2", "B", ts(2020, 4, 5), day(2020, 6, 30)),    # A to B
+        ("p2", "B", ts(2020, 4, 5), day(2020, 9, 30)),    # the same report again: no change
+    ])
+    got = {(r["from_code"], r["to_code"]): (r["n_changes"], r["n_participants"])
+           for r in hist.code_transitions(stored, apc, vocabulary(spark)).collect()}
+    assert got == {("A", "B"): (2, 2), ("B", "C"): (1, 1)}
