@@ -29,11 +29,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="concord-ckpt-"))
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="concord-ckpt-"))
     yield session
 
 
