@@ -6,7 +6,7 @@
     python -m concord resolve --store ROOT --out PATH
     python -m concord profile --tables DIR --out PATH
 
-``--database`` names the catalog database (default ``ethnicity_store``);
+``--database`` names the catalog database (default ``concord``);
 ``--master`` is passed to the session builder when given.
 """
 
@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="concord", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--master")
-    p.add_argument("--database", default="ethnicity_store")
+    p.add_argument("--database", default="concord")
     sub = p.add_subparsers(dest="command", required=True)
     c = sub.add_parser("create-store", help="create an empty store and seed its vocabulary")
     c.add_argument("--store", required=True)

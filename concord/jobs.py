@@ -110,6 +110,11 @@ def extract_admissions_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.extract_admissions_raw(Tables(spark, tables_dir).apc)
 
 
+def extract_emergency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every emergency attendance as a dated observation."""
+    return ex.extract_emergency(Tables(spark, tables_dir).ae)
+
+
 def extract_outpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outpatient appointments as profiling observations, tagged HES_OP."""
     return ex.extract_outpatient(Tables(spark, tables_dir).op)
@@ -459,7 +464,7 @@ def profile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_source_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The production admissions extract run as SQL over the landed hospital tables."""
+    """Admissions summed up by participant, as SQL over the landed hospital tables."""
     t = Tables(spark, tables_dir)
-    return src.read_source_query(spark, src.ADMISSIONS_EXTRACT_SQL, src.ADMISSIONS_EXTRACT_SCHEMA,
+    return src.read_source_query(spark, src.ADMISSION_SPANS_SQL, src.ADMISSION_SPANS_SCHEMA,
                                  tables={"apc": t.apc})

@@ -113,82 +113,3 @@ def derive_participants(extract: DataFrame, group: str = DEFAULT_GROUP,
             .select("id").distinct()
             .select("id", F.lit(group).alias("group"), F.lit(in_ngrl).alias("in_ngrl"),
                     F.lit(programme).alias("programme")))
-
-
-# SQL statements of the extracts over the raw feed tables, used to cross-check
-# the DataFrame plans on another engine.
-_LEGACY_SQL = "('0', '1', '2', '3', '4', '5', '6', '7', '8', '9')"
-
-EXTRACT_ADMISSIONS_SQL = f"""
-SELECT DISTINCT participant_id AS id, ethnos AS ethnicity_code,
-       CAST(admidate AS DATE) AS source_date
-FROM apc
-WHERE ethnos IS NOT NULL AND ethnos NOT IN {_LEGACY_SQL} AND admidate IS NOT NULL
-"""
-
-EXTRACT_ADMISSIONS_RAW_SQL = f"""
-SELECT participant_id, ethnos AS ethnicity_id, CAST(admidate AS DATE) AS source_date,
-       'HES_APC' AS source
-FROM apc
-WHERE ethnos IS NOT NULL AND ethnos NOT IN {_LEGACY_SQL}
-"""
-
-EXTRACT_OUTPATIENT_SQL = """
-SELECT participant_id, ethnos AS ethnicity_id, CAST(apptdate AS DATE) AS source_date,
-       'HES_OP' AS source
-FROM op
-"""
-
-EXTRACT_CANCER_REGISTRATIONS_SQL = """
-SELECT r.participant_identifiers_id AS participant_id, r.ethnicity_id,
-       CAST(e.event_date AS DATE) AS source_date, 'DAMS_CA' AS source
-FROM cancer_registration r
-JOIN event_detail e ON r.event_details_id = e.id
-"""
-
-EXTRACT_RARE_DISEASE_REGISTRATIONS_SQL = """
-SELECT r.participant_identifiers_id AS participant_id, r.ethnicity_id,
-       CAST(m.metadata_date AS DATE) AS source_date, 'DAMS_RD' AS source
-FROM rare_diseases_registration r
-JOIN rare_diseases_subject s ON r.subject_id = s.id
-JOIN rare_diseases_message m ON s.message_id = m.id
-"""
-
-UNION_REGISTRATIONS_SQL = f"""
-{EXTRACT_CANCER_REGISTRATIONS_SQL}
-UNION
-{EXTRACT_RARE_DISEASE_REGISTRATIONS_SQL}
-"""
-
-COMBINE_SOURCES_SQL = f"""
-SELECT * FROM ({UNION_REGISTRATIONS_SQL}) reg
-UNION ALL SELECT * FROM ({EXTRACT_OUTPATIENT_SQL}) op
-UNION ALL SELECT * FROM ({EXTRACT_ADMISSIONS_RAW_SQL}) apc
-"""
-
-DERIVE_PARTICIPANTS_SQL = f"""
-SELECT DISTINCT id, '100k_ca' AS "group", true AS in_ngrl, '100k' AS programme
-FROM ({EXTRACT_ADMISSIONS_SQL}) x
-WHERE id IS NOT NULL
-"""
-
-SPLIT_NEW_EXISTING_SQL = f"""
-SELECT d.id, NOT EXISTS (SELECT 1 FROM participant p WHERE p.id = d.id) AS is_new
-FROM ({DERIVE_PARTICIPANTS_SQL}) d
-"""
-
-ENCODE_PARTICIPANTS_SQL = f"""
-SELECT d.id, g.uid AS group_cid, d.in_ngrl, p.uid AS programme_cid
-FROM ({DERIVE_PARTICIPANTS_SQL}) d
-LEFT JOIN concept g ON g.codesystem = 'group' AND g.concept_code = d."group"
-LEFT JOIN concept p ON p.codesystem = 'programme' AND p.concept_code = d.programme
-"""
-
-ENCODE_REPORTS_SQL = f"""
-SELECT x.id AS participant_id, e.uid AS ethnicity_cid,
-       (SELECT max(uid) FROM concept WHERE codesystem = 'source' AND concept_code = 'hes_apc')
-           AS source_cid,
-       x.source_date
-FROM ({EXTRACT_ADMISSIONS_SQL}) x
-LEFT JOIN concept e ON e.codesystem = 'reported_ethnicity_code' AND e.concept_code = x.ethnicity_code
-"""

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.operators.extract import ENCODE_PARTICIPANTS_SQL, ENCODE_REPORTS_SQL
 
 REPORT_COLUMNS = ["participant_id", "ethnicity_cid", "source_cid", "source_date"]
 PARTICIPANT_COLUMNS = ["id", "group_cid", "in_ngrl", "programme_cid"]
@@ -82,16 +81,16 @@ def merge_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
 # SQL statements of the merges over the store and admissions tables, used to
 # cross-check the DataFrame plans on another engine.
 
-UPSERT_PARTICIPANTS_SQL = f"""
-WITH batch AS ({ENCODE_PARTICIPANTS_SQL})
+UPSERT_PARTICIPANTS_SQL = """
+WITH batch AS (SELECT * FROM encoded_participants)
 SELECT id, group_cid, in_ngrl, programme_cid FROM participant
 WHERE id NOT IN (SELECT id FROM batch)
 UNION ALL
 SELECT id, group_cid, in_ngrl, programme_cid FROM batch
 """
 
-NEW_ADMISSION_REPORTS_SQL = f"""
-SELECT participant_id, ethnicity_cid, source_cid, source_date FROM ({ENCODE_REPORTS_SQL}) b
+NEW_ADMISSION_REPORTS_SQL = """
+SELECT participant_id, ethnicity_cid, source_cid, source_date FROM encoded_reports b
 WHERE participant_id IS NOT NULL AND ethnicity_cid IS NOT NULL
 EXCEPT
 SELECT participant_id, ethnicity_cid, source_cid, source_date FROM reported_ethnicity

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.functions.bins import centred_bin
-from concord.operators.extract import COMBINE_SOURCES_SQL
 from concord.session import dimension
 
 UNCLEAR = "Unclear"
@@ -121,7 +120,7 @@ FROM ethnicity_category
 LABEL_OBSERVATIONS_SQL = f"""
 SELECT o.participant_id, o.ethnicity_id, o.source_date, o.source, c.ethnicity_label,
        c.ethnicity_supercat
-FROM ({COMBINE_SOURCES_SQL}) o
+FROM observations o
 LEFT JOIN ({LOAD_CATEGORIES_SQL}) c ON o.ethnicity_id = c.ethnicity_id
 """
 

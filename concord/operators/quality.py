@@ -56,8 +56,8 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for table, constraint, cols in STORE_KEYS:
         df = tables[table]
         key = F.concat_ws("|", *[_text(c, df) for c in cols])
-        parts.append(df.groupBy(key.alias("key_value"))
-                     .agg(F.count(F.lit(1)).alias("n"))
+        parts.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("key_value", key)
                      .where(F.col("n") > 1)
                      .select(F.lit(table).alias("table_name"),
                              F.lit(constraint).alias("constraint_name"), "key_value", "n"))
@@ -180,7 +180,7 @@ def _sql_key(cols) -> str:
 
 DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{k}' AS constraint_name, {_sql_key(cols)} AS key_value, "
-    f"count(*) AS n FROM {t} GROUP BY 3 HAVING count(*) > 1"
+    f"count(*) AS n FROM {t} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
     for t, k, cols in STORE_KEYS)
 
 ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(

@@ -25,11 +25,11 @@ class UnknownCodeError(ValueError):
 def concept_uid(codesystem, concept_code):
     """A surrogate key for a concept, derived from its code system and code.
 
-    The key is an MD5 digest written in the 8-4-4-4-12 form of a UUID. Being a
+    The key is an MD5 digest of both and the length of the first, written in the 8-4-4-4-12 form of a UUID. Being a
     function of the natural key, a reseeded vocabulary gets the same uids, so
     reloads and cross-checks agree; distinct pairs get distinct uids.
     """
-    h = F.md5(F.concat_ws(":", codesystem, concept_code))
+    h = F.md5(F.concat_ws(":", F.char_length(codesystem), codesystem, concept_code))
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12),

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from concord.operators import extract as ex
 from concord.operators import resolve as rs
-from concord.operators.extract import (
-    EXTRACT_ADMISSIONS_SQL, EXTRACT_OUTPATIENT_SQL, UNION_REGISTRATIONS_SQL,
-)
-from concord.operators.resolve import resolved_sql
 from concord.operators.quality import ethnicity_codes
 from concord.policy import FOUR_SOURCE_POLICY, SOURCE_APC, SOURCE_DAMS, SOURCE_OP, ResolutionPolicy
 
@@ -46,22 +42,3 @@ def resolve_all_feeds(apc: DataFrame, op: DataFrame, registrations: DataFrame,
                       policy: ResolutionPolicy = FOUR_SOURCE_POLICY) -> DataFrame:
     """One resolved code per participant over every feed, all sources ranked."""
     return rs.resolve_reports(feed_reports(apc, op, registrations, concept), policy)
-
-
-# The same job as SQL over the raw feed tables, used to cross-check the
-# DataFrame plan on another engine.
-FEED_REPORTS_SQL = f"""
-SELECT DISTINCT * FROM (
-    SELECT id AS participant_id, ethnicity_code, 'hes_apc' AS source, source_date
-    FROM ({EXTRACT_ADMISSIONS_SQL}) a
-    UNION ALL
-    SELECT participant_id, ethnicity_id, 'hes_op', source_date FROM ({EXTRACT_OUTPATIENT_SQL}) o
-    UNION ALL
-    SELECT participant_id, ethnicity_id, 'dams', source_date FROM ({UNION_REGISTRATIONS_SQL}) r
-) x
-WHERE participant_id IS NOT NULL AND source_date IS NOT NULL
-  AND ethnicity_code IN (SELECT concept_code FROM concept
-                         WHERE codesystem = 'reported_ethnicity_code')
-"""
-
-RESOLVE_ALL_FEEDS_SQL = resolved_sql(f"({FEED_REPORTS_SQL})", FOUR_SOURCE_POLICY)

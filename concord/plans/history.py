@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from concord.functions.codes import keeps_code
 from concord.operators import extract as ex
-from concord.operators import merge as mg
 from concord.operators.merge import MERGE_REPORTS_SQL
 from concord.operators.resolve import RESOLVE_BEST_SQL, decoded_sql, resolution_sql, resolved_sql
 from concord.operators import resolve as rs

@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The production admissions extract, written for the hospital source schema.
-ADMISSIONS_EXTRACT_SQL = """
-SELECT DISTINCT participant_id AS id, ethnos AS ethnicity_code,
-       CAST(admidate AS DATE) AS source_date
+# What a hospital source tells about each patient's stays, summed up there, so
+# that one row for each patient leaves it.
+ADMISSION_SPANS_SQL = """
+SELECT participant_id, min(admidate) AS first_admission, max(admidate) AS last_admission,
+       count(DISTINCT epikey) AS episodes, count(DISTINCT procode) AS providers
 FROM apc
-WHERE ethnos NOT IN ('0', '1', '2', '3', '4', '5', '6', '7', '8', '9')
-  AND ethnos IS NOT NULL
-  AND admidate IS NOT NULL
+GROUP BY participant_id
 """
-ADMISSIONS_EXTRACT_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("ethnicity_code", T.StringType()),
-    T.StructField("source_date", T.DateType()),
+ADMISSION_SPANS_SCHEMA = T.StructType([
+    T.StructField("participant_id", T.StringType()),
+    T.StructField("first_admission", T.DateType()),
+    T.StructField("last_admission", T.DateType()),
+    T.StructField("episodes", T.LongType()),
+    T.StructField("providers", T.LongType()),
 ])
 
 

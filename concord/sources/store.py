@@ -17,6 +17,7 @@ copy that is kept until the replacement is complete.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -69,12 +70,13 @@ class Store:
     """A store rooted at ``root`` and published as catalog ``database``."""
 
     root: str
-    database: str = "ethnicity_store"
+    database: str = "concord"
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        restore_table(spark, self, table)
         return spark.read.schema(STORE_TABLES[table]).parquet(self.path(table))
 
     def table_name(self, table: str) -> str:
@@ -107,9 +109,19 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
 def publish(spark: SparkSession, store: Store, policy: ResolutionPolicy = DEFAULT_POLICY) -> None:
     """Register the store's tables and resolved view in the session catalog."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store.database}`")
-    for table in STORE_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.table_name(table)} USING parquet "
-                  f"LOCATION '{store.path(table)}'")
+    for table, schema in STORE_TABLES.items():
+        columns = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" + " DEFAULT false" * (f.name == "in_ngrl")
+            for f in schema)
+        if spark.catalog.tableExists(f"{store.database}.{table}"):
+            held = spark.sql(f"DESCRIBE FORMATTED {store.table_name(table)}").where(
+                "col_name = 'Location'").first()["data_type"]
+            if _fs_path(spark, held)[0].toUri().getPath() != _fs_path(
+                    spark, store.path(table))[0].toUri().getPath():
+                raise StoreExistsError(f"database {store.database} names the store at {held}")
+        else:
+            spark.sql(f"CREATE TABLE {store.table_name(table)} ({columns}) USING parquet "
+                      f"LOCATION '{store.path(table)}'")
         spark.sql(f"REFRESH TABLE {store.table_name(table)}")
     view_sql = resolution_sql(policy, reports=store.table_name("reported_ethnicity"),
                               concept=store.table_name("concept"))
@@ -199,19 +211,42 @@ def load_concepts(spark: SparkSession, store: Store, vocabulary: DataFrame) -> t
     return loaded, n
 
 
+def restore_table(spark: SparkSession, store: Store, table: str) -> None:
+    """Put the last version of a table back if a stop left none in its place."""
+    path, fs = _fs_path(spark, store.path(table))
+    before, _ = _fs_path(spark, store.path(f"replaced/{table}"))
+    if not fs.exists(path) and fs.exists(before):
+        versions = sorted(str(f.getPath()) for f in fs.listStatus(before))
+        if versions:
+            fs.rename(_fs_path(spark, versions[-1])[0], path)
+
+
 def replace_table(spark: SparkSession, store: Store, table: str, rows: DataFrame) -> None:
     """Replace a store table with ``rows``, which may be computed from it.
 
-    The rows are first written to a staging folder; the table is overwritten
-    from there, and the staging copy is removed only once that succeeded. A
-    failure in between leaves the complete new table in staging.
+    The new version is written whole to a folder of its own. Only then is the
+    old one moved to ``replaced/<table>`` and the new one moved in its place. A
+    stop before that leaves the old table as it was, and one between the two
+    moves is undone when the table is next read. Old versions are kept until
+    the storage's own retention removes them.
     """
     staging = store.path(f"staging/{table}-{uuid.uuid4().hex}")
     rows.write.parquet(staging)
-    spark.read.schema(STORE_TABLES[table]).parquet(staging).write.mode("overwrite").parquet(
-        store.path(table))
-    remove_own_path(spark, staging)
-    if spark.catalog.databaseExists(store.database):
+    path, fs = _fs_path(spark, store.path(table))
+    new, _ = _fs_path(spark, staging)
+    old, _ = _fs_path(spark, store.path(f"replaced/{table}/{time.time_ns():020d}"))
+    fs.mkdirs(old.getParent())
+    if not fs.rename(path, old):
+        raise OSError(f"can't move {store.path(table)}")
+    if not fs.rename(new, path):
+        restore_table(spark, store, table)
+        raise OSError(f"can't move {staging}")
+    refresh(spark, store, table)
+
+
+def refresh(spark: SparkSession, store: Store, table: str) -> None:
+    """Let SQL over the store see a table's new files."""
+    if spark.catalog.tableExists(f"{store.database}.{table}"):
         spark.sql(f"REFRESH TABLE {store.table_name(table)}")
 
 
@@ -241,6 +276,7 @@ def stage(spark: SparkSession, store: Store, run: str, name: str, rows: DataFram
 
 def append_rows(store: Store, table: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(store.path(table))
+    refresh(rows.sparkSession, store, table)
 
 
 def quarantine(store: Store, load: str, run: str, rows: DataFrame) -> DataFrame:
@@ -282,6 +318,6 @@ SEEDED_VOCABULARY_SQL = """
 SELECT concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 4),
                  substr(h, 21, 12)) AS uid,
        concept_code, codesystem, description
-FROM (SELECT md5(concat_ws(':', codesystem, concept_code)) AS h, concept_code, codesystem,
+FROM (SELECT md5(concat_ws(':', length(codesystem), codesystem, concept_code)) AS h, concept_code, codesystem,
              description FROM concept) v
 """

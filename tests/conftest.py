@@ -6,9 +6,6 @@ environment variable ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -50,24 +47,3 @@ def sf0001() -> str:
 def odd_dir() -> str:
     return f"{os.path.dirname(data_root())}/odd" if not os.path.isdir(
         f"{data_root()}/odd") else f"{data_root()}/odd"
-
-
-def normalise(value):
-    """A value in a form that compares equal across engines."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 9)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return value.isoformat()
-    if hasattr(value, "item"):
-        return normalise(value.item())
-    return value
-
-
-def rows_of(records) -> list[tuple]:
-    """Rows as sorted tuples of normalised values (a multiset)."""
-    out = [tuple(normalise(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))

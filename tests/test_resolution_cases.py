@@ -14,15 +14,15 @@ from helpers import as_dict, reports, vocabulary
 
 APC, DAMS = "hes_apc", "dams"
 
-# Cases a to g: one participant each, reports dated 1 January of the year.
+# One participant for each step of the rule that can decide.
 BASIC_CASES = {
-    "a": ([("A", DAMS, 2000), ("B", APC, 1900), ("C", APC, 1900)], "A"),   # latest date
-    "b": ([("A", DAMS, 2000), ("B", APC, 1900), ("A", APC, 1900)], "A"),   # latest date
-    "c": ([("A", DAMS, 1900), ("B", APC, 1900), ("C", DAMS, 1900)], "B"),  # source rank
-    "d": ([("H", DAMS, 1900), ("C", DAMS, 1900), ("J", DAMS, 1900)], "C"),  # population rank
-    "e": ([("S", DAMS, 1900), ("S", DAMS, 1900), ("J", DAMS, 1900)], "J"),  # usable beats S
-    "f": ([("S", DAMS, 1900), ("S", DAMS, 1900), ("Z", DAMS, 1900)], "S"),  # S beats unknown
-    "g": ([("99", DAMS, 1900), ("X", DAMS, 1900), ("Z", DAMS, 1900)], "99"),  # only unknown
+    "a": ([("G", APC, 2011), ("D", APC, 2014), ("K", DAMS, 2009)], "D"),  # latest date
+    "b": ([("N", APC, 2003), ("M", DAMS, 2008), ("N", DAMS, 2001)], "M"),  # counts per source
+    "c": ([("L", DAMS, 2015), ("P", APC, 2015)], "P"),  # source rank
+    "d": ([("B", APC, 2010), ("A", APC, 2010)], "A"),  # population rank
+    "e": ([("S", APC, 2012), ("G", DAMS, 1999)], "G"),  # usable beats other
+    "f": ([("X", APC, 2016), ("S", "hes_op", 2010)], "S"),  # other beats unknown
+    "g": ([("Z", APC, 2013), ("X", "hes_op", 2014)], "99"),  # unknown alone
 }
 
 # Cases for the finer points of the rule.

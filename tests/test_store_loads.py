@@ -13,7 +13,7 @@ from concord.operators import vocabulary as voc
 from concord.plans import ingest as ing
 from concord.sources import store as st
 
-from helpers import VOCABULARY_ROWS, as_dict
+from helpers import VOCABULARY_ROWS, as_dict, vocabulary
 
 
 @pytest.fixture()
@@ -162,3 +162,22 @@ def test_predicted_ancestry_load(spark, store):
     reasons = sorted(r["reason"] for r in result.quarantined.collect())
     assert reasons == ["missing_prop", "missing_prop"] + ["unknown_participant"] * 5
     assert concept.count() > 0
+
+
+def test_a_failed_replacement_keeps_every_participant(spark, tmp_path):
+    store = st.Store(str(tmp_path / "store"), "kept_check")
+    st.create_store(spark, store, vocabulary(spark).drop("uid"))
+    rows = spark.createDataFrame([("1", None, None, None)], schemas.PARTICIPANT)
+    st.replace_table(spark, store, "participant", rows)
+    failing = rows.withColumn("id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        st.replace_table(spark, store, "participant", failing)
+    assert store.read(spark, "participant").count() == 1
+    # As after a stop between moving the old table away and the new one in.
+    (tmp_path / "store/participant").rename(tmp_path / "store/replaced/participant/9")
+    assert store.read(spark, "participant").count() == 1
+    with pytest.raises(st.StoreExistsError):
+        st.create_store(spark, st.Store(str(tmp_path / "other"), "kept_check"))
+    spark.sql(f"INSERT INTO {store.table_name('participant')} (id) VALUES ('2')")
+    assert spark.table(store.table_name("participant")).where("in_ngrl = false").count() == 1
+    st.drop_store(spark, store)
