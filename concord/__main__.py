@@ -24,12 +24,13 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="concord", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--master")
+    p.add_argument("--shared-folder", help="spark.checkpoint.dir, where the cluster sets none")
     p.add_argument("--database", default="concord")
     sub = p.add_subparsers(dest="command", required=True)
     c = sub.add_parser("create-store", help="create an empty store and seed its vocabulary")
     c.add_argument("--store", required=True)
     c.add_argument("--vocabulary", required=True, help="headed CSV: concept_code,codesystem,description")
-    d = sub.add_parser("drop-store", help="remove the store's tables and view from the catalog")
+    d = sub.add_parser("drop-store", help="remove the store's tables and view")
     d.add_argument("--store", required=True)
     i = sub.add_parser("ingest-admissions", help="load admission episodes into the store")
     i.add_argument("--store", required=True)
@@ -39,13 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", required=True)
     f = sub.add_parser("profile", help="write the ten source-profiling tables")
     f.add_argument("--tables", required=True, help="folder of <table>.parquet feeds")
+    f.add_argument("--emergency", help="Parquet file or folder of emergency attendances to count")
     f.add_argument("--out", required=True)
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, shared_folder=args.shared_folder)
     from concord.sources import store as st
     if args.command == "create-store":
         vocab = spark.read.csv(args.vocabulary, header=True, schema=schemas.VOCABULARY_FILE)
@@ -68,12 +70,9 @@ def main(argv: list[str] | None = None) -> int:
                      store.read(spark, "concept")).write.parquet(args.out)
     elif args.command == "profile":
         from concord import jobs
-        from concord.plans.profile_report import profile_sources, write_report
-        from concord.session import new_work_dir
-        report = profile_sources(jobs.label_observations(spark, args.tables),
-                                 jobs.nonzero_ancestry(spark, args.tables),
-                                 work_dir=new_work_dir(spark, "profile"))
-        write_report(report, args.out)
+        from concord.plans.profile_report import write_report
+        emergency = spark.read.schema(schemas.AE).parquet(args.emergency) if args.emergency else None
+        write_report(jobs.profile_report(spark, args.tables, emergency), args.out)
     spark.stop()
     return 0
 

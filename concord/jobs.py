@@ -44,9 +44,15 @@ def _decoded(t: Tables) -> DataFrame:
 # Resolution -----------------------------------------------------------------
 
 def resolve_best(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One ethnicity code per reporting participant, by the default rule."""
+    """One ethnicity code per reporting participant, by the default rule.
+
+    The session can also query the result in SQL, as the view
+    ``vw_participant_ethnicity``.
+    """
     t = Tables(spark, tables_dir)
-    return rs.resolve_best(t.reported_ethnicity, t.concept, DEFAULT_POLICY)
+    resolved = rs.resolve_best(t.reported_ethnicity, t.concept, DEFAULT_POLICY)
+    resolved.createOrReplaceTempView(st.RESOLVED_VIEW)
+    return resolved
 
 
 def resolve_best_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def best_for_participant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved codes of the cohort of participants flagged ``in_ngrl``."""
     t = Tables(spark, tables_dir)
     cohort = t.participant.where(F.col("in_ngrl"))
-    return rs.best_for_participants(resolve_best(spark, tables_dir), cohort)
+    return rs.best_for_participants(t.reported_ethnicity, t.concept, cohort)
 
 
 def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,9 +375,10 @@ def nest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Store, merges and loads -----------------------------------------------------
 
-def _work_store(spark: SparkSession, tables_dir: str, purpose: str) -> st.Store:
-    """A fresh store under the shared folder, seeded from the folder's store tables."""
-    return st.bootstrap_store(spark, tables_dir, new_work_dir(spark, purpose))
+def _work_store(spark: SparkSession, tables_dir: str, purpose: str,
+                tables: tuple[str, ...] = st.SNAPSHOT_TABLES) -> st.Store:
+    """A fresh store under the shared folder, holding the folder's ``tables``."""
+    return st.bootstrap_store(spark, tables_dir, new_work_dir(spark, purpose), tables=tables)
 
 
 def create_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,7 +398,7 @@ def load_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The participant table after merging in the admitted participants."""
-    store = _work_store(spark, tables_dir, "upsert")
+    store = _work_store(spark, tables_dir, "upsert", ("concept", "participant"))
     batch = voc.encode_participants(derive_participants(spark, tables_dir),
                                     store.read(spark, "concept"))
     st.replace_table(spark, store, "participant",
@@ -401,7 +408,7 @@ def upsert_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored reports after merging in the encoded admission reports."""
-    store = _work_store(spark, tables_dir, "merge")
+    store = _work_store(spark, tables_dir, "merge", ("concept", "reported_ethnicity"))
     batch = hist.admission_batch(Tables(spark, tables_dir).apc, store.read(spark, "concept"))
     new = st.log_rows(spark, store, uuid.uuid4().hex, "reported_ethnicity",
                       mg.new_reports(store.read(spark, "reported_ethnicity"), batch),
@@ -418,7 +425,7 @@ def ingest_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_predicted_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the ancestry file into a copy of the store; returns the appended rows."""
-    store = _work_store(spark, tables_dir, "ancestry")
+    store = _work_store(spark, tables_dir, "ancestry", ("concept", "participant"))
     return ing.load_predicted_ancestry(spark, store,
                                        Tables(spark, tables_dir).ancestry_stats).appended
 
@@ -455,12 +462,23 @@ def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.resolve_all_feeds(t.apc, t.op, union_registrations(spark, tables_dir), t.concept)
 
 
+def profile_report(spark: SparkSession, tables_dir: str,
+                   emergency: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The ten profiling result tables by name.
+
+    ``emergency`` attendances, if given, are counted with the other feeds.
+    """
+    observations = combine_sources(spark, tables_dir)
+    if emergency is not None:
+        observations = ex.combine_sources(observations, ex.extract_emergency(emergency))
+    labelled = pf.label_observations(observations, Tables(spark, tables_dir).ethnicity_category)
+    return prof.profile_sources(labelled, nonzero_ancestry(spark, tables_dir),
+                                work_dir=new_work_dir(spark, "profile"))
+
+
 def profile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten profiling result tables stacked in one long table."""
-    report = prof.profile_sources(label_observations(spark, tables_dir),
-                                  nonzero_ancestry(spark, tables_dir),
-                                  work_dir=new_work_dir(spark, "profile"))
-    return prof.as_long_table(report)
+    return prof.as_long_table(profile_report(spark, tables_dir))
 
 
 def read_source_query(spark: SparkSession, tables_dir: str) -> DataFrame:

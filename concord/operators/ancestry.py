@@ -25,9 +25,9 @@ def select_ancestry(stats: DataFrame) -> DataFrame:
                         *[F.col(ancestry_column(a)).alias(a) for a in ANCESTRIES])
 
 
-def unpivot_ancestry(wide: DataFrame) -> DataFrame:
-    """Five proportion columns to ``(participant_id, ancestry, prop)``; nulls kept."""
-    return wide.unpivot("participant_id", list(ANCESTRIES), "ancestry", "prop")
+def unpivot_ancestry(wide: DataFrame, *kept: str) -> DataFrame:
+    """Five proportion columns to ``(participant_id, *kept, ancestry, prop)``; nulls kept."""
+    return wide.unpivot(["participant_id", *kept], list(ANCESTRIES), "ancestry", "prop")
 
 
 def nonzero_ancestry(long: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concord.session import dimension
 
 REPORT_COLUMNS = ["participant_id", "ethnicity_cid", "source_cid", "source_date"]
 PARTICIPANT_COLUMNS = ["id", "group_cid", "in_ngrl", "programme_cid"]
@@ -63,6 +64,16 @@ def changed_participants(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.select(*PARTICIPANT_COLUMNS).join(stored, same, "left_anti")
 
 
+def reports_of_days(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored reports dated on a day of the batch: the only ones it can repeat.
+
+    The batch's days, as few as the calendar allows, are broadcast once counted.
+    So a merge shuffles the matching days of the store and not its whole history.
+    """
+    days = dimension(batch.select("source_date").distinct())
+    return existing.join(days, "source_date", "left_semi")
+
+
 def new_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct batch reports equal to no stored report in all four columns.
 

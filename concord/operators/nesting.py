@@ -14,9 +14,9 @@ def nest_reports(extract: DataFrame, source: str = SOURCE_APC) -> DataFrame:
     Output ``(id, reported_ethnicities)`` with one list element
     ``(ethnicity_code, source, source_date)`` per report, sorted by code and
     then date so the list is deterministic. ``extract`` is the distinct
-    report extract, so a list holds at most one element per (code, day) of a
-    participant: its length is bounded by the calendar, not by how many raw
-    rows the participant has.
+    report extract, so a list holds one element per (code, day) of a
+    participant. Free-text codes pass the extract, so nothing bounds the list
+    but the number of different codes recorded on a day.
     """
     element = F.struct(F.col("ethnicity_code"), F.lit(source).alias("source"),
                        F.col("source_date"))

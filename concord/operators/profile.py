@@ -52,9 +52,9 @@ def frequency_table(df: DataFrame, column: str) -> DataFrame:
 
 def proportion_table(df: DataFrame, column: str) -> DataFrame:
     """:func:`frequency_table` as shares of all rows, nulls in the denominator."""
-    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
-    return (frequency_table(df, column)
-            .select(column, (F.col("n") / total).alias("share")))
+    # The window spans the counted values only, one row each.
+    total = F.sum("n").over(Window.partitionBy()).cast("double")
+    return frequency_table(df, column).select(column, F.try_divide("n", total).alias("share"))
 
 
 def order_by_frequency(table: DataFrame, value: str, measure: str = "n") -> DataFrame:

@@ -18,10 +18,6 @@ from concord.policy import (
 from concord.session import dimension
 
 
-class UnknownCodeError(ValueError):
-    """A load met a code that its vocabulary does not hold."""
-
-
 def concept_uid(codesystem, concept_code):
     """A surrogate key for a concept, derived from its code system and code.
 
@@ -93,25 +89,22 @@ def source_uid(concept: DataFrame, source_code: str):
 def encode_participants(participants: DataFrame, concept: DataFrame) -> DataFrame:
     """Derived participants ``(id, group, in_ngrl, programme)`` with cids.
 
-    The group and programme codes become concept uids. The encoded frame is
-    returned only after a check that every code was found; an unknown code
-    raises :class:`UnknownCodeError` and nothing is returned.
+    The group and programme codes become concept uids. The job that reads the
+    encoded frame fails at the first code the vocabulary does not hold.
     """
     groups = _lookup(concept, CODESYSTEM_GROUP, "_group", "group_cid")
     programmes = _lookup(concept, CODESYSTEM_PROGRAMME, "_programme", "programme_cid")
-    encoded = (participants
-               .join(groups, F.col("group") == F.col("_group"), "left")
-               .join(programmes, F.col("programme") == F.col("_programme"), "left"))
-    unknown = (encoded
-               .where((F.col("group").isNotNull() & F.col("group_cid").isNull())
-                      | (F.col("programme").isNotNull() & F.col("programme_cid").isNull()))
-               .select("group", "programme").limit(5).collect())
-    if unknown:
-        raise UnknownCodeError(
-            "group or programme codes missing from the vocabulary: "
-            + ", ".join(f"{r['group']!r}/{r['programme']!r}" for r in unknown)
-        )
-    return encoded.select("id", "group_cid", "in_ngrl", "programme_cid")
+    return (participants
+            .join(groups, F.col("group") == F.col("_group"), "left")
+            .join(programmes, F.col("programme") == F.col("_programme"), "left")
+            .select("id", _known_uid("group"), "in_ngrl", _known_uid("programme")))
+
+
+def _known_uid(name: str):
+    """The uid found for a code; a code without one fails the job."""
+    missing = F.concat(F.lit(f"{name} missing from the vocabulary: "), F.col(name))
+    return (F.when(F.col(name).isNotNull() & F.col(f"{name}_cid").isNull(), F.raise_error(missing))
+            .otherwise(F.col(f"{name}_cid")).alias(f"{name}_cid"))
 
 
 # SQL statements over the store tables, used to cross-check the DataFrame

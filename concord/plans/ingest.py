@@ -12,7 +12,8 @@ running it again:
 5. append the staged rows.
 
 Both merges are idempotent: participants are upserted by id and reports are
-appended only if no equal row is stored, so a rerun appends nothing twice.
+appended only if no equal row is stored, so a rerun appends nothing twice. A
+run repeated under its own id keeps its load log and appends what is missing.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from concord.operators import vocabulary as voc
 from concord.operators.ancestry import UNPIVOT_ANCESTRY_SQL
 from concord.operators.merge import NEW_ADMISSION_REPORTS_SQL
 from concord.policy import (
-    CODESYSTEM_ANCESTRY, CODESYSTEM_ETHNICITY, CODESYSTEM_SOURCE, DEFAULT_GROUP, DEFAULT_IN_NGRL,
-    DEFAULT_PROGRAMME, SOURCE_APC,
+    CODESYSTEM_ANCESTRY, CODESYSTEM_ETHNICITY, CODESYSTEM_GROUP, CODESYSTEM_PROGRAMME,
+    CODESYSTEM_SOURCE, DEFAULT_GROUP, DEFAULT_IN_NGRL, DEFAULT_PROGRAMME, SOURCE_APC,
 )
 from concord.session import dimension
 from concord.sources import store as st
@@ -54,21 +55,24 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def _require_vocabulary(concept: DataFrame, source: str | None = None) -> None:
-    """Fail unless every required code system, and ``source`` if given, has concepts.
+def _require_vocabulary(concept: DataFrame, codes: dict[str, str] | None = None) -> None:
+    """Fail unless every required code system has concepts, and the given codes exist.
 
-    One small aggregate over the vocabulary answers both questions.
+    ``codes`` maps a code system to the code that the load needs of it. One small
+    aggregate over the vocabulary answers both questions.
     """
-    present = {r["codesystem"]: r["has_source"] for r in (
-        concept.groupBy("codesystem")
-        .agg(F.bool_or((F.col("codesystem") == CODESYSTEM_SOURCE)
-                       & (F.col("concept_code") == F.lit(source))).alias("has_source"))
-        .collect())}
+    codes = codes or {}
+    wanted = F.lit(False)
+    for codesystem, code in codes.items():
+        wanted |= (F.col("codesystem") == codesystem) & (F.col("concept_code") == code)
+    present = {r["codesystem"]: r["found"] for r in
+               concept.groupBy("codesystem").agg(F.bool_or(wanted).alias("found")).collect()}
     missing = [c for c in qa.REQUIRED_CODESYSTEMS if c not in present]
     if missing:
         raise MissingVocabularyError(f"code systems without concepts: {', '.join(missing)}")
-    if source is not None and not present.get(CODESYSTEM_SOURCE):
-        raise MissingVocabularyError(f"source {source!r} is not in the vocabulary")
+    unknown = [f"{s} {c!r}" for s, c in codes.items() if not present.get(s)]
+    if unknown:
+        raise MissingVocabularyError(f"not in the vocabulary: {', '.join(unknown)}")
 
 
 def validate_admissions(apc: DataFrame, concept: DataFrame) -> DataFrame:
@@ -94,16 +98,18 @@ def validate_admissions(apc: DataFrame, concept: DataFrame) -> DataFrame:
 def _write_load(spark: SparkSession, store: st.Store, load: str, run: str,
                 invalid: DataFrame, participants: DataFrame, reports: DataFrame) -> LoadResult:
     """Steps 3 to 5 of a load, once everything is validated and encoded."""
+    repeated = st.path_exists(spark, store.path(f"loads/{run}/reported_ethnicity"))
     quarantined = st.quarantine(store, load, run, invalid)
     stored_people = store.read(spark, "participant")
     changed = mg.changed_participants(stored_people, participants).limit(1).count() > 0
+    stored = mg.reports_of_days(store.read(spark, "reported_ethnicity"), reports)
     appended = st.log_rows(spark, store, run, "reported_ethnicity",
-                           mg.new_reports(store.read(spark, "reported_ethnicity"), reports),
-                           schemas.REPORTED_ETHNICITY)
+                           mg.new_reports(stored, reports), schemas.REPORTED_ETHNICITY)
     if changed:
         st.replace_table(spark, store, "participant",
                          mg.upsert_participants(stored_people, participants))
-    st.append_rows(store, "reported_ethnicity", appended)
+    st.append_rows(store, "reported_ethnicity",
+                   mg.new_reports(stored, appended) if repeated else appended)
     return LoadResult(run, appended, quarantined)
 
 
@@ -121,7 +127,8 @@ def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
     """
     run = run_id or uuid.uuid4().hex
     concept = store.read(spark, "concept")
-    _require_vocabulary(concept, SOURCE_APC)
+    _require_vocabulary(concept, {CODESYSTEM_SOURCE: SOURCE_APC, CODESYSTEM_GROUP: group,
+                                  CODESYSTEM_PROGRAMME: programme})
     checked = st.stage(spark, store, run, "checked", validate_admissions(apc, concept))
     valid = checked.where(F.col("reason").isNull())
     participants = voc.encode_participants(
@@ -192,14 +199,14 @@ def validate_ancestry(stats: DataFrame, concept: DataFrame, participants: DataFr
     vocabulary concept). ``prop`` is the decimal equal to the value's
     shortest decimal text.
     """
-    long = anc.unpivot_ancestry(anc.select_ancestry(stats))
+    known = participants.select(F.col("id").alias("_pid"), F.lit(True).alias("_known")).distinct()
+    samples = (anc.select_ancestry(stats)
+               .join(known, F.col("participant_id") == F.col("_pid"), "left"))
+    long = anc.unpivot_ancestry(samples, "_known")
     codes = dimension(voc.codesystem_lookup(concept, CODESYSTEM_ANCESTRY)
                       .select(F.col("concept_code").alias("_ancestry"),
                               F.col("uid").alias("ancestry_cid")))
-    known = participants.select(F.col("id").alias("_pid"), F.lit(True).alias("_known")).distinct()
-    checked = (long
-               .join(codes, F.col("ancestry") == F.col("_ancestry"), "left")
-               .join(known, F.col("participant_id") == F.col("_pid"), "left"))
+    checked = long.join(codes, F.col("ancestry") == F.col("_ancestry"), "left")
     reason = (F.when(F.col("prop").isNull(), F.lit("missing_prop"))
               .when(F.col("_known").isNull(), F.lit("unknown_participant"))
               .when(F.col("ancestry_cid").isNull(), F.lit("unknown_ancestry")))
@@ -214,19 +221,19 @@ def load_predicted_ancestry(spark: SparkSession, store: st.Store, stats: DataFra
     """Load per-sample ancestry proportions into the long ``predicted_ancestry`` table.
 
     The table has no key: every valid row is appended, including equal rows
-    from a participant sequenced twice.
+    from a participant sequenced twice. A run repeated under its own id
+    replaces the rows it added before.
     """
     run = run_id or uuid.uuid4().hex
     concept = store.read(spark, "concept")
-    checked = validate_ancestry(stats, concept, store.read(spark, "participant"))
+    checked = st.stage(spark, store, run, "checked",
+                       validate_ancestry(stats, concept, store.read(spark, "participant")))
     quarantined = st.quarantine(store, "ancestry", run,
                                 checked.where(F.col("reason").isNotNull())
                                 .select("participant_id", "ancestry", "value", "reason"))
-    appended = st.log_rows(spark, store, run, "predicted_ancestry",
-                           checked.where(F.col("reason").isNull())
-                           .select("participant_id", "ancestry_cid", "prop"),
-                           schemas.PREDICTED_ANCESTRY)
-    st.append_rows(store, "predicted_ancestry", appended)
+    appended = checked.where(F.col("reason").isNull()).select("participant_id", "ancestry_cid",
+                                                              "prop")
+    st.append_rows(store, "predicted_ancestry", appended, run)
     return LoadResult(run, appended, quarantined)
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 # by shuffle. The vocabulary and category tables hold a few dozen rows.
 DIMENSION_BROADCAST_ROWS = 100_000
 
+# Keeps the state of streams on disk; the default store keeps it all in memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "concord", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  shared_folder: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
@@ -21,7 +25,8 @@ def build_session(app_name: str = "concord", master: str | None = None,
     broadcast joins. Automatic broadcasts rest only on those measured sizes,
     never on file-size estimates made before the job runs; dimension tables
     are broadcast explicitly after a row-count check (:func:`dimension`).
-    Time stamps are read and written in UTC.
+    Time stamps are read and written in UTC. ``shared_folder`` sets
+    ``spark.checkpoint.dir`` where the cluster does not.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,9 +38,12 @@ def build_session(app_name: str = "concord", master: str | None = None,
                .config("spark.sql.autoBroadcastJoinThreshold", "-1")
                .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shared_folder:
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     return builder.getOrCreate()
 
 
@@ -61,12 +69,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/concord-{purpose}-{uuid.uuid4().hex}"
 
 
+def is_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> bool:
+    """Whether a frame has at most ``max_rows`` rows; reads no more than one beyond."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def dimension(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Mark a dimension side for broadcast once its size is proven small.
 
     The check reads at most ``max_rows + 1`` rows. A side that turns out
     larger is returned unmarked and joins by shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df

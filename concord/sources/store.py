@@ -38,6 +38,9 @@ STORE_TABLES = {
     "predicted_ancestry": schemas.PREDICTED_ANCESTRY,
 }
 RESOLVED_VIEW = "vw_participant_ethnicity"
+SNAPSHOT_TABLES = ("concept", "participant", "reported_ethnicity")
+# What loads keep beside the tables.
+LOG_FOLDERS = ("replaced", "staging", "loads", "quarantine")
 
 
 class StoreExistsError(RuntimeError):
@@ -77,7 +80,8 @@ class Store:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         restore_table(spark, self, table)
-        return spark.read.schema(STORE_TABLES[table]).parquet(self.path(table))
+        return (spark.read.schema(STORE_TABLES[table]).option("recursiveFileLookup", True)
+                .parquet(self.path(table)))
 
     def table_name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -106,6 +110,19 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], STORE_TABLES[table])
 
 
+def _registered_at(spark: SparkSession, store: Store, table: str) -> str | None:
+    """The folder the catalog holds for a table of the store's database, if any."""
+    if not spark.catalog.tableExists(f"{store.database}.{table}"):
+        return None
+    return spark.sql(f"DESCRIBE FORMATTED {store.table_name(table)}").where(
+        "col_name = 'Location'").first()["data_type"]
+
+
+def _same_folder(spark: SparkSession, one: str, other: str) -> bool:
+    return (_fs_path(spark, one)[0].toUri().getPath()
+            == _fs_path(spark, other)[0].toUri().getPath())
+
+
 def publish(spark: SparkSession, store: Store, policy: ResolutionPolicy = DEFAULT_POLICY) -> None:
     """Register the store's tables and resolved view in the session catalog."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store.database}`")
@@ -113,15 +130,12 @@ def publish(spark: SparkSession, store: Store, policy: ResolutionPolicy = DEFAUL
         columns = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" + " DEFAULT false" * (f.name == "in_ngrl")
             for f in schema)
-        if spark.catalog.tableExists(f"{store.database}.{table}"):
-            held = spark.sql(f"DESCRIBE FORMATTED {store.table_name(table)}").where(
-                "col_name = 'Location'").first()["data_type"]
-            if _fs_path(spark, held)[0].toUri().getPath() != _fs_path(
-                    spark, store.path(table))[0].toUri().getPath():
-                raise StoreExistsError(f"database {store.database} names the store at {held}")
-        else:
+        held = _registered_at(spark, store, table)
+        if held is None:
             spark.sql(f"CREATE TABLE {store.table_name(table)} ({columns}) USING parquet "
-                      f"LOCATION '{store.path(table)}'")
+                      f"OPTIONS (recursiveFileLookup 'true') LOCATION '{store.path(table)}'")
+        elif not _same_folder(spark, held, store.path(table)):
+            raise StoreExistsError(f"database {store.database} names the store at {held}")
         spark.sql(f"REFRESH TABLE {store.table_name(table)}")
     view_sql = resolution_sql(policy, reports=store.table_name("reported_ethnicity"),
                               concept=store.table_name("concept"))
@@ -166,14 +180,17 @@ def open_store(spark: SparkSession, store: Store) -> Store:
 
 
 def drop_store(spark: SparkSession, store: Store) -> DataFrame:
-    """Remove the store's view and tables from the catalog.
+    """Remove the store's view and tables; a new store can then be created at its root.
 
-    The tables are external, so their Parquet folders stay where they are;
-    retire them with the storage system's own tooling. Returns the dropped
-    catalog objects as ``(name, kind)``.
+    The catalog objects go if they belong to this store. Its table and log
+    folders move to ``dropped/<time>`` under its root, where they stay until
+    the storage's own retention removes them: nothing is deleted here. The
+    vocabulary moves last, so a drop that stopped halfway can be repeated.
+    Returns what was dropped as ``(name, kind)``.
     """
     dropped = []
-    if spark.catalog.databaseExists(store.database):
+    held = _registered_at(spark, store, "concept")
+    if held is not None and _same_folder(spark, held, store.path("concept")):
         present = {t.name for t in spark.catalog.listTables(store.database)}
         if RESOLVED_VIEW in present:
             spark.sql(f"DROP VIEW IF EXISTS {store.table_name(RESOLVED_VIEW)}")
@@ -184,6 +201,16 @@ def drop_store(spark: SparkSession, store: Store) -> DataFrame:
                 dropped.append((table, "table"))
         spark.sql(f"DROP DATABASE IF EXISTS `{store.database}`")
         dropped.append((store.database, "database"))
+    if store.exists(spark):
+        retired, fs = _fs_path(spark, store.path(f"dropped/{time.time_ns():020d}"))
+        fs.mkdirs(retired)
+        tables = sorted(STORE_TABLES, key=lambda table: table == "concept")
+        for folder in (*LOG_FOLDERS, *tables):
+            path, _ = _fs_path(spark, store.path(folder))
+            if fs.exists(path):
+                if not fs.rename(path, _fs_path(spark, f"{retired}/{folder}")[0]):
+                    raise OSError(f"can't move {store.path(folder)}")
+                dropped.append((folder, "folder"))
     return spark.createDataFrame(dropped, "name string, kind string")
 
 
@@ -254,11 +281,12 @@ def log_rows(spark: SparkSession, store: Store, run: str, table: str, rows: Data
              schema) -> DataFrame:
     """Write the rows a run will append to ``loads/<run>/<table>`` and read them back.
 
-    Re-running the same run id rewrites its log, so the log is exact even
-    after a retry.
+    A complete log is kept when its run is repeated: the store may hold some of
+    its rows by then, and they still belong to this run.
     """
     path = store.path(f"loads/{run}/{table}")
-    rows.write.mode("overwrite").parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -274,8 +302,16 @@ def stage(spark: SparkSession, store: Store, run: str, name: str, rows: DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def append_rows(store: Store, table: str, rows: DataFrame) -> None:
-    rows.write.mode("append").parquet(store.path(table))
+def append_rows(store: Store, table: str, rows: DataFrame, run: str | None = None) -> None:
+    """Add rows to a store table.
+
+    With ``run``, they go to a folder of that run, which a repeat of the run
+    writes anew. This keeps a table without a key free of doubled rows.
+    """
+    if run is None:
+        rows.write.mode("append").parquet(store.path(table))
+    else:
+        rows.write.mode("overwrite").parquet(store.path(f"{table}/run-{run}"))
     refresh(rows.sparkSession, store, table)
 
 
@@ -292,9 +328,9 @@ def quarantine(store: Store, load: str, run: str, rows: DataFrame) -> DataFrame:
             .withColumn("run_id", F.lit(run)))
 
 
-def bootstrap_store(spark: SparkSession, tables_dir: str, root: str,
-                    database: str | None = None) -> Store:
-    """A new store at ``root`` holding copies of the store tables in ``tables_dir``.
+def bootstrap_store(spark: SparkSession, tables_dir: str, root: str, database: str | None = None,
+                    tables: tuple[str, ...] = SNAPSHOT_TABLES) -> Store:
+    """A new store at ``root`` holding copies of ``tables`` from ``tables_dir``, others empty.
 
     The vocabulary keeps its uids, since the copied reports refer to them.
     Used to load into, or replay against, a snapshot of an existing store
@@ -304,10 +340,9 @@ def bootstrap_store(spark: SparkSession, tables_dir: str, root: str,
     store = Store(root, database or f"store_{uuid.uuid4().hex[:12]}")
     if store.exists(spark):
         raise StoreExistsError(f"a store already exists at {root}")
-    for table in ("concept", "participant", "reported_ethnicity"):
-        read_table(spark, tables_dir, table).write.mode("errorifexists").parquet(store.path(table))
-    _empty(spark, "predicted_ancestry").write.mode("errorifexists").parquet(
-        store.path("predicted_ancestry"))
+    for table in STORE_TABLES:
+        rows = read_table(spark, tables_dir, table) if table in tables else _empty(spark, table)
+        rows.write.mode("errorifexists").parquet(store.path(table))
     publish(spark, store)
     return store
 

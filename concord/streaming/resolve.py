@@ -20,6 +20,8 @@ partition overwrite), so a small batch does not rewrite the whole table.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from concord.sources.store import path_exists, remove_own_path
 KEY = "best_key"
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 32
+WRITERS_PER_BUCKET = 32
 
 
 def bucket_of(participant_id, buckets: int):
@@ -94,6 +97,9 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
               .agg(F.count(F.lit(1)).alias("eth_count"),
                    F.max("source_date").alias("max_source_date")))
     table = maintained_path(output_dir)
+    # Several tasks write a bucket; adaptive execution joins those with little to write.
+    part = F.pmod(F.hash("participant_id"), F.lit(WRITERS_PER_BUCKET))
+    stream_id: Future[str] = Future()
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
@@ -105,7 +111,7 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
                 .persist(StorageLevel.MEMORY_AND_DISK))
         schema = best.schema
         if not path_exists(session, table):
-            best.repartition(BUCKET).write.partitionBy(BUCKET).parquet(table)
+            best.repartition(BUCKET, part).write.partitionBy(BUCKET).parquet(table)
             best.unpersist()
             return
         # At most ``buckets`` small integers: the partitions this batch touches.
@@ -114,9 +120,12 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
         merged_rows = (current.unionByName(best)
                        .groupBy("participant_id", BUCKET).agg(F.min(KEY).alias(KEY))
                        .select(*schema.names))
-        # The table cannot be overwritten while it is read: stage the merged buckets first.
-        staging = f"{output_dir.rstrip('/')}/staging/batch-{batch_id}"
-        merged_rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        # The table cannot be overwritten while it is read: stage the merged buckets first. A
+        # batch repeated after a stop takes them from there, as the table may have lost some.
+        staging = f"{output_dir.rstrip('/')}/staging/{stream_id.result()}-{batch_id}"
+        if not path_exists(session, f"{staging}/_SUCCESS"):
+            (merged_rows.repartition(BUCKET, part).write.mode("overwrite").partitionBy(BUCKET)
+             .parquet(staging))
         best.unpersist()
         (session.read.schema(schema).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
@@ -126,4 +135,6 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    query = writer.start()
+    stream_id.set_result(query.id)
+    return query

@@ -39,3 +39,6 @@ def test_create_ingest_resolve(tmp_path, sf0001):
     assert loaded["appended"] > 0 and loaded["quarantined"] > 0
     _run("resolve", "--store", store, "--out", str(tmp_path / "resolved"), tmp_path=tmp_path)
     assert any(name.endswith(".parquet") for name in os.listdir(tmp_path / "resolved"))
+    dropped = json.loads(_run("drop-store", "--store", store, tmp_path=tmp_path)[-1])["dropped"]
+    assert {"concept", "participant", "loads", "quarantine"} <= set(dropped)
+    _run("create-store", "--store", store, "--vocabulary", str(vocab), tmp_path=tmp_path)

@@ -32,3 +32,17 @@ def test_extract_pushes_filters_and_prunes_columns(spark, sf001):
     plan = _plan(jobs.extract_admissions(spark, sf001))
     assert "IsNotNull(admidate)" in plan and "IsNotNull(ethnos)" in plan
     assert "ReadSchema: struct<participant_id:string,ethnos:string,admidate:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("name, table", [
+    ("label_shares", "apc"), ("supercat_shares", "apc"), ("encode_participants", "apc"),
+    ("resolve_best_explained", "reported_ethnicity"),
+    ("best_for_participant", "reported_ethnicity")])
+def test_reads_the_large_table_once(spark, sf001, name, table):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert plan.count(f"/{table}.parquet]") == 1
+
+
+def test_a_small_cohort_filters_reports_before_any_shuffle(spark, sf001):
+    plan = _plan(jobs.best_for_participant(spark, sf001))
+    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from concord import schemas
+from concord import jobs, schemas
 from concord.operators import ancestry as anc
 from concord.operators import extract as ex
 from concord.operators import profile as pf
@@ -125,3 +125,11 @@ def test_emergency_extract_keeps_every_row(spark):
     rows = ex.extract_emergency(ae).collect()
     assert len(rows) == 3 and rows[0]["source"] == "HES_AE"
     assert rows[0]["source_date"] == dt.date(2020, 1, 2)
+
+
+def test_the_report_counts_emergency_attendances_if_given(spark, sf0001):
+    attendances = Tables(spark, sf0001).ae
+    without = jobs.profile_report(spark, sf0001)["label_counts"]
+    counted = jobs.profile_report(spark, sf0001, attendances)["label_counts"]
+    more = counted.agg(F.sum("n")).first()[0] - without.agg(F.sum("n")).first()[0]
+    assert more == attendances.count() > 0

@@ -64,8 +64,11 @@ def test_load_concepts_appends_and_rejects_known_pairs(spark, store):
 def test_encode_participants_fails_on_unknown_group(spark, store):
     batch = spark.createDataFrame([("1", "no_such_group", True, "100k")],
                                   "id string, `group` string, in_ngrl boolean, programme string")
-    with pytest.raises(voc.UnknownCodeError):
-        voc.encode_participants(batch, store.read(spark, "concept"))
+    with pytest.raises(Exception, match="missing from the vocabulary: no_such_group"):
+        voc.encode_participants(batch, store.read(spark, "concept")).collect()
+    with pytest.raises(ing.MissingVocabularyError, match="no_such_group"):
+        ing.ingest_admissions(spark, store, _apc(spark, []), group="no_such_group", run_id="none")
+    assert not st.path_exists(spark, store.path("loads/none"))
 
 
 def test_admissions_load_quarantines_and_is_idempotent(spark, store):
@@ -90,6 +93,39 @@ def test_admissions_load_quarantines_and_is_idempotent(spark, store):
     assert store.read(spark, "participant").count() == 1
 
 
+def test_a_repeated_run_keeps_its_log_and_appends_what_is_missing(spark, store, monkeypatch):
+    apc = _apc(spark, [(1, "p1", "A", dt.datetime(2001, 5, 1)), (2, "p2", "B", dt.datetime(2002, 5, 1)),
+                       (3, "p3", "?", dt.datetime(2002, 5, 1))])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(st, "append_rows", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ing.ingest_admissions(spark, store, apc, run_id="r")
+    assert store.read(spark, "reported_ethnicity").count() == 0
+    for _ in range(2):
+        result = ing.ingest_admissions(spark, store, apc, run_id="r")
+        assert (result.appended.count(), result.quarantined.count()) == (2, 1)
+        assert store.read(spark, "reported_ethnicity").count() == 2
+    assert spark.table(store.table_name(st.RESOLVED_VIEW)).count() == 2
+
+
+def test_a_dropped_store_can_be_created_again(spark, tmp_path):
+    store = st.Store(str(tmp_path / "store"), "dropped_check")
+    other = st.Store(str(tmp_path / "other"), "dropped_check")
+    st.create_store(spark, store, vocabulary(spark).drop("uid"))
+    (tmp_path / "store/notes.txt").write_text("not the store's own")
+    assert st.drop_store(spark, other).count() == 0
+    assert spark.catalog.tableExists("dropped_check.concept")
+    st.drop_store(spark, store)
+    assert not store.exists(spark) and (tmp_path / "store/notes.txt").exists()
+    _, n = st.create_store(spark, store, vocabulary(spark).drop("uid"))
+    assert n == len(VOCABULARY_ROWS)
+    st.drop_store(spark, store)
+
+
 def test_upsert_overwrites_known_ids_and_keeps_others(spark, store):
     concept = store.read(spark, "concept")
     first = spark.createDataFrame([("1", "100k_ca", True, "100k"), ("2", "100k_ca", True, "100k")],
@@ -161,6 +197,10 @@ def test_predicted_ancestry_load(spark, store):
                                               "0.076800000000000000"}
     reasons = sorted(r["reason"] for r in result.quarantined.collect())
     assert reasons == ["missing_prop", "missing_prop"] + ["unknown_participant"] * 5
+    for _ in range(2):
+        ing.load_predicted_ancestry(spark, store, stats, run_id="again")
+        assert store.read(spark, "predicted_ancestry").count() == 16
+    assert spark.table(store.table_name("predicted_ancestry")).count() == 16
     assert concept.count() > 0
 
 

@@ -31,6 +31,9 @@ def test_stream_ingest_equals_batch_ingest_across_a_restart(spark, sf0001, tmp_p
     early.repartition(2).write.parquet(f"{incoming}/part2")
     start_admissions_stream(spark, streamed, f"{incoming}/*", checkpoint,
                             files_per_batch=1).awaitTermination()
+    # A second stream over the same files finds nothing new and leaves the first one's logs.
+    start_admissions_stream(spark, streamed, f"{incoming}/*",
+                            str(tmp_path / "second")).awaitTermination()
     batch = _bootstrap(spark, sf0001, str(tmp_path / "batch"))
     expected = ing.ingest_admissions(spark, batch, apc).appended
     got = streamed_appends(spark, streamed)
