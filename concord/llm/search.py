@@ -1,15 +1,20 @@
 """Exact top-k search by BM25 over sharded inverted indexes.
 
 Documents are dealt out to shards. A shard's index keeps, for each word and
-block of documents, the highest score part found there. For a query these
-maxima bound the score of every document in a block; blocks are scored from the
-highest bound on, and the search ends where no bound reaches the k-th best
-score. Word statistics are those of the whole corpus, so the best of all
+block of documents, the highest score part found there. Lists of very common
+words would be read for every query, so they are rows of a matrix and are added
+up for many queries at once. The other words' postings are read from the highest
+possible part on. Sums so far are lower bounds of scores; with the block maxima
+of the words not read yet they are upper bounds. Documents whose upper bound is
+below the k-th best lower bound are out, and the few left are scored from their
+own words. Word statistics are those of the whole corpus, so the best of all
 shards' results are the exact result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,8 +25,16 @@ from concord.llm.words import count_words, ranges, word_hashes
 
 K1, B = 1.2, 0.75
 RESULTS = 10
+# Most documents and words of a shard, on average.
 SHARD_DOCUMENTS = 16_384
-BLOCK_DOCUMENTS = 64
+SHARD_WORDS = 3_000_000
+BLOCK_DOCUMENTS = 256
+# A word is common in a shard if more than one in so many documents has it.
+COMMON_SHARE = 24
+# Queries whose common words are added up at once.
+QUERIES_TOGETHER = 64
+# Relative error that bounds, which are sums of single precision, stay below.
+ROUNDING = 1e-4
 # Queries that are run together against a shard.
 QUERY_BLOCK = 4_096
 
@@ -30,59 +43,108 @@ class ShardIndex:
     """Inverted index of some texts with the highest score part of each block."""
 
     def __init__(self, texts: list[bytes], mean_words: float):
-        words = [np.unique(word_hashes(text), return_counts=True) for text in texts]
-        sizes = np.array([times.sum() for _, times in words], dtype=float)
-        doc = np.repeat(np.arange(len(texts)), [len(own) for own, _ in words])
-        word = np.concatenate([own for own, _ in words])
-        times = np.concatenate([times for _, times in words]).astype(float)
-        order = np.argsort(word, kind="stable")
-        word, self.doc, times = word[order], doc[order], times[order]
-        self.part = times * (K1 + 1) / (
-            times + K1 * (1 - B + B * sizes[self.doc] / mean_words))
-        block = self.doc // BLOCK_DOCUMENTS
-        new_word = np.r_[True, word[1:] != word[:-1]] if len(word) else np.empty(0, bool)
-        new = new_word | np.r_[True, block[1:] != block[:-1]] if len(word) else new_word
-        starts = np.flatnonzero(new)
-        self.words = word[new_word]
-        self.first = np.r_[np.flatnonzero(new_word[starts]), len(starts)]
-        self.block = block[starts]
-        self.most = np.maximum.reduceat(self.part, starts) if len(starts) else self.part
-        self.starts = np.r_[starts, len(word)]
-        self.blocks = -(-len(texts) // BLOCK_DOCUMENTS)
+        own = [np.unique(word_hashes(text), return_counts=True) for text in texts]
         self.size = len(texts)
+        self.lengths = np.array([len(words) for words, _ in own], dtype=np.int64)
+        self.texts = np.r_[0, np.cumsum(self.lengths)]
+        doc = np.repeat(np.arange(self.size, dtype=np.int32), self.lengths)
+        self.text_part = np.concatenate([
+            times * (K1 + 1) / (times + K1 * (1 - B + B * times.sum() / mean_words))
+            for _, times in own])
+        words = np.concatenate([words for words, _ in own])
+        del own
+
+        order = np.argsort(words, kind="stable")
+        words, self.doc = words[order], doc[order]
+        self.part = self.text_part.astype(np.float32)[order]
+        new = np.ones(len(words), dtype=bool)
+        new[1:] = words[1:] != words[:-1]
+        self.words, self.starts = words[new], np.r_[np.flatnonzero(new), len(words)]
+        word = np.cumsum(new, dtype=np.int32) - 1
+        self.text_word = np.empty_like(word)
+        self.text_word[order] = word
+        self.asked = np.zeros(len(self.words))
 
-    def search(self, words: np.ndarray, weights: np.ndarray, ids: np.ndarray,
-               k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the ``k`` best texts; lower ids first among equals."""
-        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        if not len(self.words) or not len(words):
-            return np.empty(0, np.int64), np.empty(0)
-        found = self.words[at] == words
-        at, weights = at[found], weights[found]
-        entries = ranges(self.first[at], self.first[at + 1])
-        weight = np.repeat(weights, self.first[at + 1] - self.first[at])
-        block = self.block[entries]
-        bound = np.bincount(block, weight * self.most[entries], self.blocks) * (1 + 1e-9)
-        order = np.argsort(-bound, kind="stable")
-        best, scores, done, step = np.empty(0, np.int64), np.empty(0), 0, 16
-        while done < len(order) and bound[order[done]] > 0 and (
-                len(best) < k or bound[order[done]] >= scores[-1]):
-            chosen = np.zeros(self.blocks, dtype=bool)
-            chosen[order[done:done + step]] = True
-            own = np.flatnonzero(chosen[block])
-            starts, ends = self.starts[entries[own]], self.starts[entries[own] + 1]
-            postings = ranges(starts, ends)
-            total = np.bincount(self.doc[postings], np.repeat(weight[own], ends - starts)
-                                * self.part[postings], self.size)
-            rows = np.flatnonzero(total)
-            if len(rows) > k:
-                least = np.partition(total[rows], -k)[-k]
-                rows = rows[total[rows] >= least]
-            best, scores = np.r_[best, rows], np.r_[scores, total[rows]]
-            top = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[top], scores[top]
-            done, step = done + step, 2 * step
-        return best, scores
+        block = self.doc // BLOCK_DOCUMENTS
+        new[1:] |= block[1:] != block[:-1]
+        entries = np.flatnonzero(new)
+        self.block, self.most = block[entries], np.maximum.reduceat(self.part, entries)
+        self.entries = np.searchsorted(entries, self.starts)
+        self.highest = np.maximum.reduceat(self.most, self.entries[:-1])
+        self.blocks = -(-self.size // BLOCK_DOCUMENTS)
+
+        found_in = np.diff(self.starts)
+        common = np.flatnonzero(found_in * COMMON_SHARE > self.size)
+        self.row = np.full(len(self.words), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.size), dtype=np.float32)
+        postings = ranges(self.starts[common], self.starts[common + 1])
+        self.common[np.repeat(np.arange(len(common)), found_in[common]),
+                    self.doc[postings]] = self.part[postings]
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray,
+               k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and scores of the ``k`` best texts for each query of words and weights.
+
+        Lower ids come first among equal scores.
+        """
+        for first in range(0, len(queries), QUERIES_TOGETHER):
+            known = [self._known(*query) for query in queries[first:first + QUERIES_TOGETHER]]
+            weights = np.zeros((len(known), len(self.common)), dtype=np.float32)
+            for own, (at, weight) in zip(weights, known):
+                common = self.row[at] >= 0
+                own[self.row[at[common]]] = weight[common]
+            for total, (at, weight) in zip(weights @ self.common, known):
+                rare = self.row[at] < 0
+                rows = self._within_reach(total.astype(float), at[rare], weight[rare], k)
+                scores = self._scores(rows, at, weight)
+                top = np.lexsort((ids[rows], -scores))[:k]
+                top = top[scores[top] > 0]
+                yield rows[top], scores[top]
+
+    def _known(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and weights of the words that the index has, in falling order of bounds."""
+        at = np.searchsorted(self.words, words)
+        found = at < len(self.words)
+        found[found] = self.words[at[found]] == words[found]
+        at, weights = at[found], weights[found].astype(float)
+        order = np.argsort(-weights * self.highest[at], kind="stable")
+        return at[order], weights[order]
+
+    def _within_reach(self, total: np.ndarray, at: np.ndarray, weights: np.ndarray,
+                      k: int) -> np.ndarray:
+        """Rows that can be among the ``k`` best, given their sums over common words.
+
+        Postings of the words ``at`` are added until it costs less to score the
+        rows left one by one.
+        """
+        lengths = self.starts[at + 1] - self.starts[at]
+        read = np.r_[0, np.cumsum(lengths)]
+        done, step = 0, self.size
+        while True:
+            end = max(done + 1, np.searchsorted(read, read[done] + step, "right") - 1)
+            postings = ranges(self.starts[at[done:end]], self.starts[at[done:end] + 1])
+            total += np.bincount(
+                self.doc[postings],
+                np.repeat(weights[done:end], lengths[done:end]) * self.part[postings], self.size)
+            done, step = min(end, len(at)), 2 * step
+            first, last = self.entries[at[done:]], self.entries[at[done:] + 1]
+            entries = ranges(first, last)
+            rest = np.bincount(self.block[entries], np.repeat(weights[done:], last - first)
+                               * self.most[entries], self.blocks)
+            bound = total + np.repeat(rest, BLOCK_DOCUMENTS)[:self.size]
+            least = np.partition(total, -k)[-k] if self.size > k else 0
+            rows = np.flatnonzero((bound > 0) & (bound >= least * (1 - ROUNDING)))
+            if done == len(at) or self.lengths[rows].sum() <= read[-1] - read[done]:
+                return rows
+
+    def _scores(self, rows: np.ndarray, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        self.asked[at] = weights
+        own = ranges(self.texts[rows], self.texts[rows + 1])
+        scores = np.bincount(np.repeat(np.arange(len(rows)), self.lengths[rows]),
+                             self.asked[self.text_word[own]] * self.text_part[own], len(rows))
+        self.asked[at] = 0
+        return scores
 
 
 def search_documents(docs: DataFrame, queries: DataFrame, k: int = RESULTS) -> DataFrame:
@@ -99,7 +161,8 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = RESULTS) -> D
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = docs.count()
     mean_words = max(total, 1) / max(size, 1)
-    shards, blocks = -(-size // SHARD_DOCUMENTS) or 1, -(-queries.count() // QUERY_BLOCK) or 1
+    shards = 1 + max(size // SHARD_DOCUMENTS, total // SHARD_WORDS)
+    blocks = -(-queries.count() // QUERY_BLOCK) or 1
 
     def words_of(batches):
         for batch in batches:
@@ -129,10 +192,10 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = RESULTS) -> D
         if len(texts) and len(asked):
             index = ShardIndex(utf8(texts.column("text").combine_chunks()), mean_words)
             ids = texts.column("doc_id").fill_null(-1).to_numpy()
-            for query, words, weights in zip(*(asked.column(c) for c in
-                                               ("query_id", "words", "weights"))):
-                rows, scores = index.search(words.values.to_numpy(), weights.values.to_numpy(),
-                                            ids, k)
+            terms = [(words.values.to_numpy(), weights.values.to_numpy())
+                     for words, weights in zip(asked.column("words"), asked.column("weights"))]
+            for query, (rows, scores) in zip(asked.column("query_id"),
+                                             index.search(terms, ids, k)):
                 found.append((np.full(len(rows), query.as_py()), ids[rows], scores))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pa.table({name: pa.array(c, kind) for name, c, kind in zip(
