@@ -25,9 +25,10 @@ from concord.llm.words import count_words, ranges, word_hashes
 
 K1, B = 1.2, 0.75
 RESULTS = 10
-# Most documents and words of a shard, on average.
+# Most documents and words of a shard, on average. Every shard gives k results for each query, so
+# shards are as large as the memory of a task allows: about 50 MB for a million words.
 SHARD_DOCUMENTS = 16_384
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 5_000_000
 BLOCK_DOCUMENTS = 256
 # A word is common in a shard if more than one in so many documents has it.
 COMMON_SHARE = 24
