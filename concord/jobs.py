@@ -477,8 +477,8 @@ def profile_report(spark: SparkSession, tables_dir: str,
 
 
 def profile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten profiling result tables stacked in one long table."""
-    return prof.as_long_table(profile_report(spark, tables_dir))
+    """The ten profiling result tables of all five feeds stacked in one long table."""
+    return prof.as_long_table(profile_report(spark, tables_dir, Tables(spark, tables_dir).ae))
 
 
 def read_source_query(spark: SparkSession, tables_dir: str) -> DataFrame:

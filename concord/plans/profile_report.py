@@ -84,8 +84,14 @@ def _long_sql(name: str, sql: str, key: str, value: str, grouping: str = "CAST(N
 
 
 # The report's long table as SQL over the feed tables, used to cross-check the
-# DataFrame plan on another engine.
-PROFILE_SOURCES_SQL = "\nUNION ALL\n".join([
+# DataFrame plan on another engine. Emergency attendances join the other feeds.
+ALL_OBSERVATIONS_SQL = """
+WITH all_observations AS (
+    SELECT participant_id, ethnicity_id, source_date, source FROM observations
+    UNION ALL
+    SELECT participant_id, ethnos, CAST(arrivaldate AS DATE), 'HES_AE' FROM ae)
+"""
+PROFILE_SOURCES_SQL = ALL_OBSERVATIONS_SQL + "\nUNION ALL\n".join([
     _long_sql("label_counts", pf.LABEL_COUNTS_SQL, "ethnicity_label", "n"),
     _long_sql("supercat_counts", pf.SUPERCAT_COUNTS_SQL, "ethnicity_supercat", "n"),
     _long_sql("label_shares", pf.LABEL_SHARES_SQL, "ethnicity_label", "share"),
@@ -97,4 +103,4 @@ PROFILE_SOURCES_SQL = "\nUNION ALL\n".join([
     _long_sql("distinct_usable_codes_histogram", pf.DISTINCT_USABLE_CODES_HISTOGRAM_SQL,
               "bin_centre", "n"),
     _long_sql("ancestry_histogram", anc.ANCESTRY_HISTOGRAM_SQL, "bin", "n", grouping="ancestry"),
-])
+]).replace("FROM observations o", "FROM all_observations o")

@@ -133,3 +133,10 @@ def test_the_report_counts_emergency_attendances_if_given(spark, sf0001):
     counted = jobs.profile_report(spark, sf0001, attendances)["label_counts"]
     more = counted.agg(F.sum("n")).first()[0] - without.agg(F.sum("n")).first()[0]
     assert more == attendances.count() > 0
+
+
+def test_the_stacked_report_counts_all_five_feeds(spark, sf0001):
+    counted = (jobs.profile_sources(spark, sf0001).where("result = 'label_counts'")
+               .agg(F.sum("value")).first()[0])
+    feeds = jobs.combine_sources(spark, sf0001).count()
+    assert counted == feeds + Tables(spark, sf0001).ae.count()
