@@ -1,11 +1,12 @@
 """Document fingerprints that tell how much of a text changed.
 
-A text is cut into pieces of its paragraphs, and each piece's digest is added
-to three cells of an invertible Bloom lookup table. Subtracting the tables of
-two texts cancels the pieces they share. A cell that is left with a single
-digest gives it away; removing it from its other cells uncovers more, until the
-table is empty and all differing digests are known. If digests remain, the two
-tables are built again with more cells.
+Each paragraph of a text has a digest, or several if it is long. Each digest is
+added to three cells of an invertible Bloom lookup table, which has more cells
+the more digests there are. Subtracting the tables of two texts cancels what
+they share. A cell that is left with a single digest gives it away; removing it
+from its other cells uncovers more, until the table is empty and all differing
+digests are known. If digests remain, the two tables are built again with more
+cells.
 
 Everything is a column expression, so it runs inside Spark's own engine.
 """
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from concord.llm.tables import documents
 from concord.session import dimension
 
-# Cells for each of the three hash functions in a stored fingerprint.
+# Least cells for each of the three hash functions in a stored fingerprint.
 CELLS = 16
 PEELING_ROUNDS = 12
 CHECK_BITS = 24
-# Characters per word of the shortest pieces, which gives a text 8 to 32 pieces.
-CHARS_PER_STEP = 96
+# Words of the longest paragraph that has a single digest, and of the longest piece.
+PIECE_WORDS = 64
+# A word, or 24 characters of a longer one, and the space after it.
+WORD = r"(?:\S{1,24}+[^\S\n]*+)"
 # Consecutive ids whose documents are put in order together.
 IDS_TOGETHER = 256
 
@@ -33,21 +36,17 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def piece_words(text: Column) -> Column:
-    """Least words in a piece of ``text``: a power of two that follows its length."""
-    steps = F.greatest(F.lit(1.0), F.char_length(text) / CHARS_PER_STEP)
-    return F.pow(F.lit(2.0), F.floor(F.log2(steps))).cast("int")
-
-
 def digests(text: Column, words: Column) -> Column:
-    """Distinct digests of the pieces; the low bits check the others.
+    """Distinct digests of the paragraphs; the low bits check the others.
 
-    A piece has ``words`` words and goes on to the end of the paragraph, but
-    for as many words at most. So pieces after an insertion soon start at the
-    same words again.
+    A paragraph of more than ``words`` words is cut at ends of sentences, so an
+    insertion changes only the pieces around it. Where no sentence ends before a
+    space, a piece has ``words`` words.
     """
-    pattern = F.concat(F.lit(r"(?:\S++\s*+){1,"), words, F.lit(r"}+(?:\S++[^\S\n]*+){0,"),
-                       words, F.lit("}+"))
+    least = F.greatest(F.lit(1), F.floor(words / 4)).cast("string")
+    pattern = F.concat(
+        F.lit(WORD + "{1,"), words, F.lit(r"}+(?!\S)|" + WORD + "{"), least, F.lit(","), words,
+        F.lit(r"}?(?<=[.!?]\s)|" + WORD + "{1,"), words, F.lit("}+"))
 
     def checked(digest: Column) -> Column:
         high = F.shiftright(digest, CHECK_BITS)
@@ -64,90 +63,98 @@ def is_digest(value: Column) -> Column:
     return F.pmod(F.xxhash64(F.shiftright(value, CHECK_BITS)), check) == F.pmod(value, check)
 
 
-def placed(key: Column, n: Column, cells: Column) -> Column:
-    """A digest, how often it counts, and its cell in each third of the table."""
-    a, b, c = (F.pmod(F.shiftright(key, CHECK_BITS + 10 * part), cells) + part * cells
-               for part in range(3))
-    return F.struct(n.alias("n"), key.alias("key"), a.alias("a"), b.alias("b"), c.alias("c"))
+def placed(items: Column, cells: Column, sign: int = 1) -> Column:
+    """The cells of digests ``(n, key)``, one in each third of a table."""
+    return F.flatten(F.transform(items, lambda item: F.array(*(
+        F.struct((F.pmod(F.xxhash64(item["key"], F.lit(part)), cells) + part * cells).alias("cell"),
+                 (sign * item["n"]).alias("n"), item["key"].alias("key"))
+        for part in range(3)))))
+
 
+def summed(cells: Column) -> Column:
+    """One entry for each cell: its number of digests and their exclusive-or.
+
+    Cells that hold nothing are left out. Sorting brings entries of one cell
+    together, so the work hardly grows faster than their number.
+    """
+    def total(entries: Column) -> Column:
+        return F.aggregate(entries, F.struct(
+            F.lit(0).cast("long").alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")),
+            lambda a, b: F.struct(b["cell"].alias("cell"), (a["n"] + b["n"]).alias("n"),
+                                  a["key"].bitwiseXOR(b["key"]).alias("key")))
 
-def in_cell(item: Column, cell: Column) -> Column:
-    return (item["a"] == cell) | (item["b"] == cell) | (item["c"] == cell)
+    def added(entries: Column) -> Column:
+        first = F.filter(F.transform(entries, lambda entry, at: F.when(
+            (at == 0) | (F.get(entries, at - 1)["cell"] != entry["cell"]), at)), F.isnotnull)
+        return let(first, lambda starts: F.transform(starts, lambda start, at: total(F.slice(
+            entries, start + 1, F.coalesce(F.get(starts, at + 1), F.size(entries)) - start))))
+
+    return F.filter(let(F.sort_array(cells), added), lambda cell: (cell["n"] != 0) | (cell["key"] != 0))
 
 
 def table(keys: Column, cells: Column) -> Column:
-    """Number and exclusive-or of the digests in each cell."""
-    held = let(F.transform(keys, lambda key: placed(key, F.lit(1), cells)), lambda items:
-               F.transform(F.sequence(F.lit(0).cast("long"), 3 * cells - 1),
-                           lambda cell: F.filter(items, lambda item: in_cell(item, cell))))
-    return F.transform(held, lambda own: F.struct(
-        F.size(own).alias("n"),
-        F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b["key"])).alias("key")))
+    """Number and exclusive-or of the digests in each cell that has any."""
+    return summed(placed(F.transform(
+        keys, lambda key: F.struct(F.lit(1).alias("n"), key.alias("key"))), cells))
 
 
 def differing(a: Column, b: Column, cells: Column) -> Column:
     """How many digests two tables don't share, or null if peeling gets stuck."""
-    start = F.struct(
-        F.zip_with(a, b, lambda x, y: F.struct(
-            (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key")))
-        .alias("left"), F.lit(0).alias("found"))
+    less = F.transform(b, lambda c: F.struct(
+        c["cell"].alias("cell"), (-c["n"]).alias("n"), c["key"].alias("key")))
+    start = F.struct(summed(F.concat(a, less)).alias("left"), F.lit(0).alias("found"))
 
     def peel(state: Column, _: Column) -> Column:
         alone = F.filter(state["left"], lambda c: (F.abs(c["n"]) == 1) & is_digest(c["key"]))
-        single = F.transform(F.array_distinct(alone), lambda c: placed(c["key"], c["n"], cells))
+        single = F.array_distinct(F.transform(
+            alone, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
         return let(single, lambda own: F.when(F.size(own) == 0, state).otherwise(F.struct(
-            F.transform(state["left"], lambda cell, at: F.aggregate(
-                F.filter(own, lambda item: in_cell(item, at)), cell,
-                lambda rest, item: F.struct((rest["n"] - item["n"]).alias("n"),
-                                            rest["key"].bitwiseXOR(item["key"]).alias("key"))))
-            .alias("left"), (state["found"] + F.size(own)).alias("found"))))
+            summed(F.concat(state["left"], placed(own, cells, -1))).alias("left"),
+            (state["found"] + F.size(own)).alias("found"))))
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, peel,
-        lambda end: F.when(F.forall(end["left"], lambda c: (c["n"] == 0) & (c["key"] == 0)),
-                           end["found"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, peel,
+                       lambda end: F.when(F.size(end["left"]) == 0, end["found"]))
 
 
 def sketch(text: Column) -> Column:
-    """Piece length, digests and table of a text."""
-    return let(piece_words(text), lambda words: let(digests(text, words), lambda keys: F.struct(
-        words.alias("words"), keys.alias("keys"), table(keys, F.lit(CELLS).cast("long")).alias("table"))))
+    """Digests of a text and their table, whose cells are a power of two."""
+    def of(keys: Column) -> Column:
+        cells = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.lit(CELLS), F.size(keys)))))
+        return let(cells.cast("long"), lambda n: F.struct(
+            keys.alias("keys"), n.alias("cells"), table(keys, n).alias("table")))
+
+    return let(digests(text, F.lit(PIECE_WORDS)), of)
 
 
 def fingerprint(sketched: Column) -> Column:
-    """A text form of a sketch's table."""
-    return F.concat_ws("-", sketched["words"].cast("string"), F.transform(
+    """A text form of a sketch's table: its size, then each cell that holds digests."""
+    return F.concat_ws("-", sketched["cells"].cast("string"), F.transform(
         sketched["table"], lambda cell: F.concat_ws(
-            ".", cell["n"].cast("string"), F.when(cell["n"] > 0, F.lower(F.hex(cell["key"]))))))
+            ".", cell["cell"].cast("string"), cell["n"].cast("string"), F.lower(F.hex(cell["key"])))))
 
 
-def likeness(text_a: Column, a: Column, text_b: Column, b: Column) -> Column:
-    """Shared pieces as a part of all pieces of two texts, from 0 to 1.
+def likeness(a: Column, b: Column) -> Column:
+    """Shared digests as a part of all digests of two sketches, from 0 to 1.
 
-    Texts of different lengths are first cut into pieces of equal length. Each
+    The smaller table is first built again in the size of the larger one. Each
     retry has more cells than digests. Should three fail, which takes digests
     that agree in nearly all bits, the lists of digests are compared.
     """
-    words = F.greatest(a["words"], b["words"])
-
-    def keys(text: Column, own: Column) -> Column:
-        return F.when(own["words"] == words, own["keys"]).otherwise(digests(text, words))
-
-    def share(both: Column) -> Column:
-        x, y = both["x"], both["y"]
-        total = F.size(x) + F.size(y)
+    x, y = a["keys"], b["keys"]
+    total = F.size(x) + F.size(y)
 
-        def retry(cells: Column) -> Column:
-            return let(cells.cast("long"), lambda n: differing(table(x, n), table(y, n), n))
+    def sized(own: Column, cells: Column) -> Column:
+        return F.when(own["cells"] == cells, own["table"]).otherwise(table(own["keys"], cells))
 
-        unlike = F.coalesce(
-            F.when(a["words"] == b["words"], differing(a["table"], b["table"], F.lit(CELLS).cast("long"))),
-            retry(F.greatest(F.lit(CELLS), F.floor(total * 0.7))),
-            retry(2 * total + 1), retry(4 * total + 3),
-            total - 2 * F.size(F.array_intersect(x, y)))
-        return F.when(total == 0, 1.0).otherwise((total - unlike) / (total + unlike))
+    def retry(cells: Column) -> Column:
+        return let(cells.cast("long"), lambda n: differing(table(x, n), table(y, n), n))
 
-    return let(F.struct(keys(text_a, a).alias("x"), keys(text_b, b).alias("y")), share)
+    unlike = F.coalesce(
+        let(F.greatest(a["cells"], b["cells"]), lambda n: differing(sized(a, n), sized(b, n), n)),
+        retry(F.greatest(F.lit(CELLS), F.floor(total * 0.7))),
+        retry(2 * total + 1), retry(4 * total + 3),
+        total - 2 * F.size(F.array_intersect(x, y)))
+    return let(unlike, lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -195,8 +202,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("own_edited")).alias("edited_fingerprint"),
-        likeness(text, F.col("own"), new, F.col("own_edited")).alias("near_edited"),
-        likeness(text, F.col("own"), after, F.col("own_next")).alias("near_next"))
+        likeness(F.col("own"), F.col("own_edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("own_next")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,3 +52,13 @@ def test_a_full_table_fails_instead_of_guessing(spark):
     none = digests(F.lit(""), F.lit(1))
     assert spark.range(1).select(
         differing(table(keys, cells), table(none, cells), cells)).first()[0] is None
+
+
+def test_scattered_edits_of_long_texts_leave_them_alike(spark):
+    # Made-up texts: 600 paragraphs of 40 words, and one paragraph of 600 sentences.
+    parts = [" ".join(f"w{i * j % 997}" for j in range(1, 41)) + "." for i in range(1, 601)]
+    edited = [f"{part[:-1]} new." if i % 100 == 50 else part for i, part in enumerate(parts)]
+    for rows in ([(2, "\n".join(parts)), (1, "\n".join(edited))],
+                 [(2, " ".join(parts)), (1, "Now, " + " ".join(parts))]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert all(r["near_next"] > 0.95 for r in compare_with_edits(docs).collect())
