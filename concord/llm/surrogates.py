@@ -152,8 +152,8 @@ def _person(text: str, key: str) -> str:
     return " ".join(out)
 
 
-# Kind, characters that a text needs to hold one, pattern and surrogate. A group
-# named "own" is replaced alone; earlier kinds take precedence.
+# Kind, characters of which every match has one (none: always sought), pattern and
+# surrogate. A group named "own" is replaced alone; earlier kinds take precedence.
 KINDS = [
     ("email", "@", re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}"), _email),
     ("secret", "=:", re.compile(
@@ -163,13 +163,13 @@ KINDS = [
         r"\b(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)(?P<own>[A-Za-z0-9-]{16,})"), _secret),
     ("address", ".", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"), _address),
     ("card", "3456", re.compile(r"(?<![\w+])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"), _card),
-    ("account", "0123456789", re.compile(
+    ("account", "", re.compile(
         r"\b[A-Z]{2}\d{2}(?P<own>(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"), _secret),
-    ("phone", "+(-", re.compile(
+    ("phone", "+(-.", re.compile(
         r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"), _phone),
     ("number", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"), _phone),
-    ("person", ".HFS", re.compile(
+    ("person", "", re.compile(
         r"\b(?:Mrs?\.|Ms\.|Dr\.|Herr|Frau|Mme|Sr\.|Sra\.) "
         r"(?P<own>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)"), _person),
 ]
@@ -179,7 +179,7 @@ def replace_entities(text: str, key: str) -> tuple[str, int]:
     """``text`` with surrogates, and how many entities were replaced."""
     found: list[tuple[int, int, str]] = []
     for kind, needs, pattern, surrogate in KINDS:
-        if not any(c in text for c in needs):
+        if needs and not any(c in text for c in needs):
             continue
         for match in pattern.finditer(text):
             start, end = match.span("own" if "own" in pattern.groupindex else 0)
