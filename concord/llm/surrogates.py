@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +62,19 @@ def permuted(index: int, size: int, key: str) -> int:
             return index
 
 
+@lru_cache(maxsize=100_000)
+def alphabet_of(c: str) -> str:
+    """Letters that may replace ``c`` in a script without an alphabet above: those
+    of its kind among the 128 characters around it."""
+    start, kind = ord(c) & ~127, unicodedata.category(c)
+    near = [chr(code) for code in range(start, start + 128)]
+    if kind not in ("Lo", "Ll") or any(n in a for n in near for a in ALPHABETS):
+        return c
+    like = "".join(n for n in near if unicodedata.category(n) == kind
+                   and len(n.upper()) == 1 and n.upper().lower() == n)
+    return like if c in like else c
+
+
 def permuted_text(text: str, key: str, valid: Callable[[str], bool] = lambda _: True,
                   alphabets: list[str] = ALPHABETS) -> str:
     """``text`` with every letter and digit replaced within its alphabet.
@@ -68,7 +83,7 @@ def permuted_text(text: str, key: str, valid: Callable[[str], bool] = lambda _:
     differ in the same way.
     """
     lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    own = [next((a for a in alphabets if c in a), c) for c in lower]
+    own = [next((a for a in alphabets if c in a), None) or alphabet_of(c) for c in lower]
     size = 1
     for alphabet in own:
         size *= len(alphabet)
@@ -152,6 +167,11 @@ def _person(text: str, key: str) -> str:
     return " ".join(out)
 
 
+# A capitalised name, or one in a script without capitals; initials may precede it.
+CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џά-ώ]"
+NAME = rf"{CAPITAL}[^\W\d_]*(?:['’-][^\W\d_]+)*"
+FULL_NAME = rf"(?:{CAPITAL}\. ?)*{NAME}(?: {NAME})?"
+
 # Kind, characters of which every match has one (none: always sought), pattern and
 # surrogate. A group named "own" is replaced alone; earlier kinds take precedence.
 KINDS = [
@@ -170,8 +190,12 @@ KINDS = [
         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"), _phone),
     ("number", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"), _phone),
     ("person", "", re.compile(
-        r"\b(?:Mrs?\.|Ms\.|Dr\.|Herr|Frau|Mme|Sr\.|Sra\.) "
-        r"(?P<own>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)"), _person),
+        r"\b(?:(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Srta|[Гг]-(?:н|жа)|[Дд]-р"
+        r"|[Гг]оспо(?:дин|жа)|[Κκ](?:ος|α|ύριος|υρία))\.?|[Κκ]\.) "
+        rf"(?P<own>{FULL_NAME})"), _person),
+    ("person", "", re.compile(
+        rf"\b(?={CAPITAL})(?:{'|'.join(name for names in FIRST_NAMES for name in names)})"
+        rf" {FULL_NAME}"), _person),
 ]
 
 
@@ -185,7 +209,7 @@ def replace_entities(text: str, key: str) -> tuple[str, int]:
             start, end = match.span("own" if "own" in pattern.groupindex else 0)
             if all(end <= a or b <= start for a, b, _ in found):
                 new = surrogate(text[start:end], f"{key}:{kind}")
-                if new is not None:
+                if new is not None and new != text[start:end]:
                     found.append((start, end, new))
     parts, at = [], 0
     for start, end, new in sorted(found):
@@ -198,8 +222,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """All rows and columns, with personal data in ``text_col`` replaced.
 
     E-mail and network addresses, card, account, phone and social security
-    numbers, secrets, and names after a title are replaced, and counted in a
-    new column ``n_replaced`` (which takes the place of one of that name). Equal
+    numbers, secrets, and names after a title or with a known first name are
+    replaced, and counted in a new column ``n_replaced`` (which takes the place of one of that name). Equal
     entities have equal surrogates everywhere, different ones different ones. A
     null or empty text stays as it is; an empty table gives no rows.
     """
