@@ -30,3 +30,8 @@ def shared_range_bin(x: Column | str, lo: Column, hi: Column, bins: int = 100) -
     v = col_(x)
     k = F.ceil((v - lo) * (bins - 1) / (hi - lo) - 0.5)
     return F.when(hi == lo, F.lit(0)).otherwise(k).cast("int")
+
+
+def hash_bucket(value: Column | str, buckets: int) -> Column:
+    """The bucket, from 0, that a value's hash falls in."""
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")

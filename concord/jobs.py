@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from concord import schemas
 from concord.operators import ancestry as anc
 from concord.operators import extract as ex
+from concord.operators import hospital_records as hr
 from concord.operators import merge as mg
 from concord.operators import nesting
 from concord.operators import profile as pf
@@ -31,10 +32,13 @@ from concord.plans import feeds
 from concord.plans import history as hist
 from concord.plans import ingest as ing
 from concord.plans import profile_report as prof
+from concord.plans import reconcile as rec
+from concord.plans import release as rel
 from concord.session import new_work_dir
 from concord.sources import source_query as src
 from concord.sources import store as st
 from concord.sources.tables import Tables
+from concord.sources.versions import publish_version, read_current
 
 
 def _decoded(t: Tables) -> DataFrame:
@@ -462,6 +466,88 @@ def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.resolve_all_feeds(t.apc, t.op, union_registrations(spark, tables_dir), t.concept)
 
 
+def _raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return feeds.raw_reports(t.apc, t.op, union_registrations(spark, tables_dir), t.ae)
+
+
+def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every raw feed into a copy of the store; returns the appended reports."""
+    store = _work_store(spark, tables_dir, "ingest-feeds")
+    return ing.ingest_reports(spark, store, _raw_reports(spark, tables_dir)).appended
+
+
+def _reconciled(spark: SparkSession, tables_dir: str) -> rec.Reconciliation:
+    t = Tables(spark, tables_dir)
+    return rec.reconcile(_raw_reports(spark, tables_dir), t.reported_ethnicity, t.concept,
+                         new_work_dir(spark, "reconcile"))
+
+
+def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that only the feeds or only the store hold."""
+    return _reconciled(spark, tables_dir).differences
+
+
+def reconciliation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: reports that match, that the store lacks and that no feed supports."""
+    return _reconciled(spark, tables_dir).totals
+
+
+def release_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the research release and return its rows as published."""
+    t = Tables(spark, tables_dir)
+    folder = new_work_dir(spark, "release")
+    publish_version(rel.release_participants(t.participant, t.reported_ethnicity, t.concept,
+                                             t.ethnicity_category), folder)
+    return read_current(spark, folder)
+
+
+def publish_diversity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish coarsened counts of participants per group and ethnicity, with subtotals."""
+    t = Tables(spark, tables_dir)
+    folder = new_work_dir(spark, "diversity")
+    publish_version(rel.diversity_counts(rel.release_participants(
+        t.participant, t.reported_ethnicity, t.concept, t.ethnicity_category)), folder)
+    return read_current(spark, folder)
+
+
+def profile_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, participants and share per label, for each feed and over all five."""
+    t = Tables(spark, tables_dir)
+    observations = ex.combine_sources(combine_sources(spark, tables_dir),
+                                      ex.extract_emergency(t.ae))
+    return pf.profile_by_source(pf.label_observations(observations, t.ethnicity_category))
+
+
+def ancestry_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples whose main ancestry is not the typical one of the resolved ethnicity."""
+    return anc.ancestry_mismatch(Tables(spark, tables_dir).ancestry_stats,
+                                 resolve_best(spark, tables_dir))
+
+
+def _delivered_records(t: Tables) -> DataFrame:
+    return hr.delivered_records(t.apc, t.op, t.ae)
+
+
+def provider_coding_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider: records with a usable code, and how many agree with the resolved one."""
+    records = hr.latest_records(_delivered_records(Tables(spark, tables_dir)))
+    return hr.provider_coding_quality(records, resolve_best(spark, tables_dir))
+
+
+def find_shared_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participant ids seen at too many providers on one day to be one person."""
+    return hr.shared_ids(hr.latest_records(_delivered_records(Tables(spark, tables_dir))))
+
+
+def follow_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants that each hospital feed covers from one extract to the next."""
+    delivered = _delivered_records(Tables(spark, tables_dir))
+    folder = new_work_dir(spark, "coverage")
+    hr.add_extracts(delivered, folder)
+    return hr.follow_coverage(hr.read_covered(delivered, folder))
+
+
 def profile_report(spark: SparkSession, tables_dir: str,
                    emergency: DataFrame | None = None) -> dict[str, DataFrame]:
     """The ten profiling result tables by name.

@@ -7,7 +7,10 @@ twice with the same batch gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concord.session import dimension
@@ -57,11 +60,27 @@ def changed_participants(existing: DataFrame, batch: DataFrame) -> DataFrame:
     When this is empty, the upsert would rewrite the table unchanged.
     """
     stored = existing.select(*[F.col(c).alias(f"_s_{c}") for c in PARTICIPANT_COLUMNS])
-    same = None
-    for c in PARTICIPANT_COLUMNS:
-        cond = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        same = cond if same is None else same & cond
-    return batch.select(*PARTICIPANT_COLUMNS).join(stored, same, "left_anti")
+    return (batch.select(*PARTICIPANT_COLUMNS)
+            .join(stored, _all_equal(PARTICIPANT_COLUMNS), "left_anti"))
+
+
+def _all_equal(columns: list[str]) -> Column:
+    """Each column equals the stored one named ``_s_<column>``, nulls included."""
+    return functools.reduce(operator.and_,
+                            [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in columns])
+
+
+def overwriting_or_new(people: DataFrame, existing: DataFrame) -> DataFrame:
+    """The ids ``(id)`` of a batch ``(id, overwrites)`` that a load writes.
+
+    A participant that overwrites replaces its stored row; any other is written
+    only if the store doesn't hold it yet.
+    """
+    known = existing.select(F.col("id").alias("_known_id")).distinct()
+    return (people
+            .join(known, F.col("id") == F.col("_known_id"), "left")
+            .where(F.col("overwrites") | F.col("_known_id").isNull())
+            .select("id"))
 
 
 def reports_of_days(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -75,13 +94,14 @@ def reports_of_days(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def new_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct batch reports equal to no stored report in all four columns.
+    """Distinct batch reports equal to no stored report in all four columns (nulls equal).
 
     The anti-join shuffles on all four columns, which spreads even a
     participant holding a large share of the reports across tasks.
     """
+    stored = existing.select(*[F.col(c).alias(f"_s_{c}") for c in REPORT_COLUMNS])
     return (batch.select(*REPORT_COLUMNS).distinct()
-            .join(existing.select(*REPORT_COLUMNS), REPORT_COLUMNS, "left_anti"))
+            .join(stored, _all_equal(REPORT_COLUMNS), "left_anti"))
 
 
 def merge_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:

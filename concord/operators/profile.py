@@ -18,6 +18,7 @@ from concord.session import dimension
 
 UNCLEAR = "Unclear"
 MISSING_TEXT = "NA"
+ALL_SOURCES = "ALL"
 
 
 def load_categories(categories: DataFrame) -> DataFrame:
@@ -57,6 +58,31 @@ def proportion_table(df: DataFrame, column: str) -> DataFrame:
     return frequency_table(df, column).select(column, F.try_divide("n", total).alias("share"))
 
 
+def profile_by_source(labelled: DataFrame) -> DataFrame:
+    """Records, participants and share per label, for each source and for ``ALL``.
+
+    ``labelled`` holds observations with ``source`` and ``ethnicity_label``.
+    Output ``(source, ethnicity_label, n_records, n_participants, share)``. A
+    null label is a row of its own; null ids count as records only. Someone seen
+    in several sources counts once in ``ALL``. Observations are first reduced to
+    one row per participant, label and source, on the map side, so neither a
+    busy participant nor the second grouping multiplies the raw rows.
+    """
+    reduced = (labelled.groupBy("source", "ethnicity_label", "participant_id")
+               .agg(F.count(F.lit(1)).alias("n")))
+    counts = (reduced
+              .groupingSets([["source", "ethnicity_label"], ["ethnicity_label"]],
+                            "source", "ethnicity_label")
+              .agg(F.grouping("source").alias("all_sources"), F.sum("n").alias("n_records"),
+                   F.count_distinct("participant_id").alias("n_participants"))
+              .withColumn("source", F.when(F.col("all_sources") == 1, ALL_SOURCES)
+                          .otherwise(F.col("source"))))
+    # The window spans one row per source and label.
+    total = F.sum("n_records").over(Window.partitionBy("source")).cast("double")
+    return counts.select("source", "ethnicity_label", "n_records", "n_participants",
+                         (F.col("n_records") / total).alias("share"))
+
+
 def order_by_frequency(table: DataFrame, value: str, measure: str = "n") -> DataFrame:
     """A frequency or share table sorted largest first, ties by value, nulls last."""
     return table.orderBy(F.col(measure).desc(), F.col(value).asc_nulls_last())

@@ -32,12 +32,15 @@ STORE_REFERENCES = (
     ("reported_ethnicity", "participant_id", "participant", "id"),
     ("reported_ethnicity", "ethnicity_cid", "concept", "uid"),
     ("reported_ethnicity", "source_cid", "concept", "uid"),
+    ("predicted_ancestry", "participant_id", "participant", "id"),
+    ("predicted_ancestry", "ancestry_cid", "concept", "uid"),
 )
 # Not-null rules of the store, per table.
 STORE_REQUIRED = (
     ("concept", ("uid", "concept_code", "codesystem")),
     ("participant", ("id", "programme_cid")),
     ("reported_ethnicity", ("participant_id", "ethnicity_cid", "source_cid", "source_date")),
+    ("predicted_ancestry", ("participant_id", "ancestry_cid", "prop")),
 )
 
 
@@ -72,10 +75,12 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
     The child side is first reduced to its distinct values with their counts
     (combined map-side), so a value held by a large share of the rows costs
-    one row in the join that follows.
+    one row in the join that follows. Tables that are not given are not checked.
     """
     parts = []
     for table, column, parent, parent_col in STORE_REFERENCES:
+        if table not in tables:
+            continue
         values = (tables[table].where(F.col(column).isNotNull())
                   .groupBy(F.col(column).alias("value"))
                   .agg(F.count(F.lit(1)).alias("n")))
@@ -94,10 +99,13 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def missing_required(tables: dict[str, DataFrame]) -> DataFrame:
     """Null counts for every not-null rule, zero counts included.
 
-    One scan per table computes all its rule counts at once.
+    One scan per table computes all its rule counts at once. Tables that are
+    not given are not checked.
     """
     parts = []
     for table, cols in STORE_REQUIRED:
+        if table not in tables:
+            continue
         counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         parts.append(counts.unpivot([], list(cols), "column_name", "n_null")
                      .select(F.lit(table).alias("table_name"), "column_name",
@@ -186,12 +194,12 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
 ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS n FROM {t} x "
     f"WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{c}) GROUP BY {c}"
-    for t, c, p, pc in STORE_REFERENCES)
+    for t, c, p, pc in STORE_REFERENCES if t != "predicted_ancestry")
 
 MISSING_REQUIRED_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) "
     f"AS n_null FROM {t}"
-    for t, cols in STORE_REQUIRED for c in cols)
+    for t, cols in STORE_REQUIRED if t != "predicted_ancestry" for c in cols)
 
 MISSING_CODESYSTEMS_SQL = "SELECT codesystem FROM (VALUES " + ", ".join(
     f"('{c}')" for c in REQUIRED_CODESYSTEMS) + \

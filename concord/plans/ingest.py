@@ -8,8 +8,8 @@ running it again:
 2. fail before any write if the vocabulary lacks what the load needs;
 3. write the quarantine log, then stage the rows to append in the run's load
    log (so later steps do not recompute them against a changed store);
-4. replace the participant table (through a staging copy);
-5. append the staged rows.
+4. rewrite the buckets of participants that the load changes;
+5. append the staged rows to the years they belong to.
 
 Both merges are idempotent: participants are upserted by id and reports are
 appended only if no equal row is stored, so a rerun appends nothing twice. A
@@ -55,22 +55,21 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def _require_vocabulary(concept: DataFrame, codes: dict[str, str] | None = None) -> None:
+def _require_vocabulary(concept: DataFrame, codes: list[tuple[str, str]] | None = None) -> None:
     """Fail unless every required code system has concepts, and the given codes exist.
 
-    ``codes`` maps a code system to the code that the load needs of it. One small
+    ``codes`` lists ``(code system, code)`` pairs that the load needs. One small
     aggregate over the vocabulary answers both questions.
     """
-    codes = codes or {}
-    wanted = F.lit(False)
-    for codesystem, code in codes.items():
-        wanted |= (F.col("codesystem") == codesystem) & (F.col("concept_code") == code)
+    codes = codes or []
+    wanted = F.when(F.col("concept_code").isin([code for _, code in codes]), F.col("concept_code"))
     present = {r["codesystem"]: r["found"] for r in
-               concept.groupBy("codesystem").agg(F.bool_or(wanted).alias("found")).collect()}
+               concept.where(F.col("codesystem").isin(list(qa.REQUIRED_CODESYSTEMS)))
+               .groupBy("codesystem").agg(F.collect_set(wanted).alias("found")).collect()}
     missing = [c for c in qa.REQUIRED_CODESYSTEMS if c not in present]
     if missing:
         raise MissingVocabularyError(f"code systems without concepts: {', '.join(missing)}")
-    unknown = [f"{s} {c!r}" for s, c in codes.items() if not present.get(s)]
+    unknown = [f"{s} {c!r}" for s, c in codes if c not in present[s]]
     if unknown:
         raise MissingVocabularyError(f"not in the vocabulary: {', '.join(unknown)}")
 
@@ -100,19 +99,31 @@ def _write_load(spark: SparkSession, store: st.Store, load: str, run: str,
     """Steps 3 to 5 of a load, once everything is validated and encoded."""
     repeated = st.path_exists(spark, store.path(f"loads/{run}/reported_ethnicity"))
     quarantined = st.quarantine(store, load, run, invalid)
-    stored_people = store.read(spark, "participant")
-    changed = mg.changed_participants(stored_people, participants).limit(1).count() > 0
-    stored = mg.reports_of_days(store.read(spark, "reported_ethnicity"), reports)
+    changed = st.stage(spark, store, run, "changed_participants", mg.changed_participants(
+        store.read(spark, "participant"), participants))
+    years = st.touched_parts(store, "reported_ethnicity", reports)
+    stored = mg.reports_of_days(st.read_parts(spark, store, "reported_ethnicity", years), reports)
     appended = st.log_rows(spark, store, run, "reported_ethnicity",
                            mg.new_reports(stored, reports), schemas.REPORTED_ETHNICITY)
-    if changed:
-        st.replace_table(spark, store, "participant",
-                         mg.upsert_participants(stored_people, participants))
+    write_participants(spark, store, changed)
     st.append_rows(store, "reported_ethnicity",
                    mg.new_reports(stored, appended) if repeated else appended)
     return LoadResult(run, appended, quarantined)
 
 
+def write_participants(spark: SparkSession, store: st.Store, changed: DataFrame) -> None:
+    """Upsert ``changed`` participants, rewriting only the buckets they fall in."""
+    buckets = st.touched_parts(store, "participant", changed)
+    if not buckets:
+        return
+    if st.in_parts(spark, store, "participant"):
+        rows = mg.upsert_participants(st.read_parts(spark, store, "participant", buckets), changed)
+        st.replace_parts(spark, store, "participant", rows, buckets)
+    else:
+        st.replace_table(spark, store, "participant",
+                         mg.upsert_participants(store.read(spark, "participant"), changed))
+
+
 def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
                       group: str = DEFAULT_GROUP, programme: str = DEFAULT_PROGRAMME,
                       in_ngrl: bool = DEFAULT_IN_NGRL, run_id: str | None = None) -> LoadResult:
@@ -127,8 +138,8 @@ def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
     """
     run = run_id or uuid.uuid4().hex
     concept = store.read(spark, "concept")
-    _require_vocabulary(concept, {CODESYSTEM_SOURCE: SOURCE_APC, CODESYSTEM_GROUP: group,
-                                  CODESYSTEM_PROGRAMME: programme})
+    _require_vocabulary(concept, [(CODESYSTEM_SOURCE, SOURCE_APC), (CODESYSTEM_GROUP, group),
+                                  (CODESYSTEM_PROGRAMME, programme)])
     checked = st.stage(spark, store, run, "checked", validate_admissions(apc, concept))
     valid = checked.where(F.col("reason").isNull())
     participants = voc.encode_participants(
@@ -141,6 +152,63 @@ def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
                        valid.select(*mg.REPORT_COLUMNS))
 
 
+def validate_reports(reports: DataFrame, concept: DataFrame) -> DataFrame:
+    """Raw reports of any feed, equal ones once, with cids and a reason if invalid.
+
+    ``reports`` are ``(participant_id, ethnicity_code, source, source_date)``.
+    Reasons, first that applies: ``missing_participant``, ``unknown_code`` (not
+    exactly a vocabulary ethnicity code), ``missing_date``.
+    """
+    eth = dimension(voc.codesystem_lookup(concept, CODESYSTEM_ETHNICITY)
+                    .select(F.col("concept_code").alias("_code"),
+                            F.col("uid").alias("ethnicity_cid")))
+    src = dimension(voc.codesystem_lookup(concept, CODESYSTEM_SOURCE)
+                    .select(F.col("concept_code").alias("_source"),
+                            F.col("uid").alias("source_cid")))
+    reason = (F.when(F.col("participant_id").isNull(), F.lit("missing_participant"))
+              .when(F.col("ethnicity_cid").isNull(), F.lit("unknown_code"))
+              .when(F.col("source_date").isNull(), F.lit("missing_date")))
+    return (reports
+            .select("participant_id", "ethnicity_code", "source", "source_date").distinct()
+            .join(eth, F.col("ethnicity_code") == F.col("_code"), "left")
+            .join(src, F.col("source") == F.col("_source"), "left")
+            .select("participant_id", "ethnicity_code", "ethnicity_cid", "source", "source_cid",
+                    "source_date", reason.alias("reason")))
+
+
+def ingest_reports(spark: SparkSession, store: st.Store, reports: DataFrame,
+                   leading: tuple[str, ...] = (SOURCE_APC,), group: str = DEFAULT_GROUP,
+                   programme: str = DEFAULT_PROGRAMME, in_ngrl: bool = DEFAULT_IN_NGRL,
+                   run_id: str | None = None) -> LoadResult:
+    """Load the raw reports of several feeds in one run.
+
+    ``reports`` are ``(participant_id, ethnicity_code, source, source_date)``
+    with the store's source codes. Every report of every feed is validated
+    before the first table changes; invalid ones are quarantined with their
+    source. Participants with a valid report from a ``leading`` source get the
+    given attributes even if they are stored already; those of other sources
+    are only inserted. The order of the feeds makes no difference.
+    """
+    run = run_id or uuid.uuid4().hex
+    concept = store.read(spark, "concept")
+    _require_vocabulary(concept, [(CODESYSTEM_GROUP, group), (CODESYSTEM_PROGRAMME, programme)])
+    checked = st.stage(spark, store, run, "checked", validate_reports(reports, concept))
+    unknown = checked.where(F.col("source_cid").isNull()).select("source").limit(1).collect()
+    if unknown:
+        raise MissingVocabularyError(f"source not in the vocabulary: {unknown[0]['source']!r}")
+    valid = checked.where(F.col("reason").isNull())
+    people = valid.groupBy(F.col("participant_id").alias("id")).agg(
+        F.bool_or(F.col("source").isin(*leading)).alias("overwrites"))
+    participants = voc.encode_participants(
+        ex.derive_participants(mg.overwriting_or_new(people, store.read(spark, "participant")),
+                               group, in_ngrl, programme),
+        concept)
+    invalid = checked.where(F.col("reason").isNotNull()).select(
+        "participant_id", "ethnicity_code", "source", "source_date", "reason")
+    return _write_load(spark, store, "feeds", run, invalid, participants,
+                       valid.select(*mg.REPORT_COLUMNS))
+
+
 def validate_records(reports: DataFrame, concept: DataFrame) -> DataFrame:
     """Flat record reports with cids, a parsed date and a reason if invalid.
 
@@ -241,6 +309,36 @@ def load_predicted_ancestry(spark: SparkSession, store: st.Store, stats: DataFra
 # DataFrame plans on another engine.
 INGEST_ADMISSIONS_SQL = NEW_ADMISSION_REPORTS_SQL
 
+# The valid reports of all feeds, whether stored or not.
+FEED_REPORTS_SQL = """
+SELECT DISTINCT r.participant_id, e.uid AS ethnicity_cid, s.uid AS source_cid, r.source_date
+FROM (
+    SELECT participant_id, ethnos AS code, 'hes_apc' AS source, CAST(admidate AS DATE) AS source_date
+    FROM apc
+    UNION ALL
+    SELECT participant_id, ethnos, 'hes_op', CAST(apptdate AS DATE) FROM op
+    UNION ALL
+    SELECT participant_id, ethnos, 'hes_ae', CAST(arrivaldate AS DATE) FROM ae
+    UNION ALL
+    SELECT c.participant_identifiers_id, c.ethnicity_id, 'dams', CAST(v.event_date AS DATE)
+    FROM cancer_registration c JOIN event_detail v ON v.id = c.event_details_id
+    UNION ALL
+    SELECT d.participant_identifiers_id, d.ethnicity_id, 'dams', CAST(m.metadata_date AS DATE)
+    FROM rare_diseases_registration d
+    JOIN rare_diseases_subject b ON b.id = d.subject_id
+    JOIN rare_diseases_message m ON m.id = b.message_id
+) r
+JOIN concept e ON e.codesystem = 'reported_ethnicity_code' AND e.concept_code = r.code
+JOIN concept s ON s.codesystem = 'source' AND s.concept_code = r.source
+WHERE r.participant_id IS NOT NULL AND r.source_date IS NOT NULL
+"""
+
+INGEST_ALL_FEEDS_SQL = f"""
+{FEED_REPORTS_SQL}
+EXCEPT
+SELECT participant_id, ethnicity_cid, source_cid, source_date FROM reported_ethnicity
+"""
+
 LOAD_PREDICTED_ANCESTRY_SQL = f"""
 SELECT u.participant_id, c.uid AS ancestry_cid,
        CAST(CAST(u.prop AS VARCHAR) AS DECIMAL(38, 18)) AS prop

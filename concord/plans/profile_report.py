@@ -104,3 +104,13 @@ PROFILE_SOURCES_SQL = ALL_OBSERVATIONS_SQL + "\nUNION ALL\n".join([
               "bin_centre", "n"),
     _long_sql("ancestry_histogram", anc.ANCESTRY_HISTOGRAM_SQL, "bin", "n", grouping="ancestry"),
 ]).replace("FROM observations o", "FROM all_observations o")
+
+PROFILE_BY_SOURCE_SQL = ALL_OBSERVATIONS_SQL + f"""
+, labelled AS ({pf.LABEL_OBSERVATIONS_SQL.replace("FROM observations o", "FROM all_observations o")}),
+rows AS (SELECT source, ethnicity_label, participant_id FROM labelled UNION ALL
+         SELECT 'ALL', ethnicity_label, participant_id FROM labelled)
+SELECT source, ethnicity_label, count(*) AS n_records,
+       count(DISTINCT participant_id) AS n_participants,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY source) AS DOUBLE) AS share
+FROM rows GROUP BY source, ethnicity_label
+"""

@@ -42,7 +42,10 @@ OP = _struct(
     ("attendkey", L), ("participant_id", S), ("ethnos", S), ("apptdate", TS),
     ("procode", S), ("tretspef", S), ("attended", S), ("extract_date", D),
 )
-AE = _struct(("participant_id", S), ("ethnos", S), ("arrivaldate", TS))
+AE = _struct(
+    ("aekey", L), ("participant_id", S), ("ethnos", S), ("arrivaldate", TS),
+    ("procode", S), ("aearrivalmode", S), ("aeattenddisp", S), ("extract_date", D),
+)
 
 # Registration feeds.
 CANCER_REGISTRATION = _struct(

@@ -10,8 +10,9 @@ with Spark SQL.
 
 Parquet enforces no keys and has no MERGE, so every load validates before
 its first write, stages what it will write, and only then replaces or
-appends. Replacing a table (the participant upsert) goes through a staging
-copy that is kept until the replacement is complete.
+appends. Participants lie in hash buckets and reports in one folder per year,
+so a load reads and rewrites only the buckets and years it touches. What it
+replaces is written whole beside the old files before these are moved away.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from concord import schemas
+from concord.functions.bins import hash_bucket
 from concord.operators.resolve import resolution_sql
 from concord.operators.vocabulary import concept_uid
 from concord.policy import DEFAULT_POLICY, ResolutionPolicy
@@ -40,7 +43,9 @@ STORE_TABLES = {
 RESOLVED_VIEW = "vw_participant_ethnicity"
 SNAPSHOT_TABLES = ("concept", "participant", "reported_ethnicity")
 # What loads keep beside the tables.
-LOG_FOLDERS = ("replaced", "staging", "loads", "quarantine")
+LOG_FOLDERS = ("replaced", "replaced-parts", "staging", "loads", "quarantine")
+# The folders within a table: participants by hash of their id, reports by year.
+PART_COLUMNS = {"participant": "bucket", "reported_ethnicity": "report_year"}
 
 
 class StoreExistsError(RuntimeError):
@@ -51,29 +56,34 @@ class DuplicateConceptError(ValueError):
     """A vocabulary load repeats a (concept_code, codesystem) pair."""
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
+    p, fs = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
-    p, fs = _fs_path(spark, path)
+    p, fs = fs_path(spark, path)
     fs.delete(p, True)
 
 
 @dataclass(frozen=True)
 class Store:
-    """A store rooted at ``root`` and published as catalog ``database``."""
+    """A store rooted at ``root`` and published as catalog ``database``.
+
+    ``buckets`` is the number of parts that participants are kept in; keep it
+    for the life of the store, and choose it so that a part is quickly rewritten.
+    """
 
     root: str
     database: str = "concord"
+    buckets: int = 16
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -90,6 +100,51 @@ class Store:
         return path_exists(spark, self.path("concept"))
 
 
+def _part_of(store: Store, table: str) -> Column:
+    """The part that a row of a table in parts belongs to."""
+    return (hash_bucket("id", store.buckets) if table == "participant"
+            else F.year("source_date")).alias(PART_COLUMNS[table])
+
+
+def writer(store: Store, table: str, rows: DataFrame) -> DataFrameWriter:
+    """A writer of ``rows`` in the table's layout.
+
+    Rows are first dealt out by part: a large part is split over several tasks,
+    and small ones share one, so no part ends up in many small files.
+    """
+    if table not in PART_COLUMNS:
+        return rows.write
+    part = PART_COLUMNS[table]
+    return rows.select("*", _part_of(store, table)).hint("rebalance", part).write.partitionBy(part)
+
+
+def in_parts(spark: SparkSession, store: Store, table: str) -> bool:
+    """Whether all of a table's files lie in its parts.
+
+    Rows that SQL statements insert lie beside them, until the table is next
+    replaced as a whole.
+    """
+    path, fs = fs_path(spark, store.path(table))
+    return not any(f.isFile() and f.getPath().getName().endswith(".parquet")
+                   for f in fs.listStatus(path))
+
+
+def read_parts(spark: SparkSession, store: Store, table: str, parts: list[int]) -> DataFrame:
+    """The rows in ``parts`` of a table; the scan lists only the folders of these parts."""
+    restore_table(spark, store, table)
+    column = PART_COLUMNS[table]
+    if not in_parts(spark, store, table):
+        return store.read(spark, table).where(_part_of(store, table).isin(parts))
+    return (spark.read.schema(StructType([*STORE_TABLES[table], StructField(column, IntegerType())]))
+            .parquet(store.path(table)).where(F.col(column).isin(parts)).drop(column))
+
+
+def touched_parts(store: Store, table: str, rows: DataFrame) -> list[int]:
+    """The parts that ``rows`` fall in: at most the buckets of the store or the years of a calendar."""
+    found = rows.select(_part_of(store, table)).distinct().collect()
+    return sorted(r[0] for r in found if r[0] is not None)
+
+
 def seed_vocabulary(vocabulary: DataFrame) -> DataFrame:
     """Vocabulary rows ``(concept_code, codesystem, description)`` with a uid each."""
     return vocabulary.select(concept_uid(F.col("codesystem"), F.col("concept_code")).alias("uid"),
@@ -119,8 +174,8 @@ def _registered_at(spark: SparkSession, store: Store, table: str) -> str | None:
 
 
 def _same_folder(spark: SparkSession, one: str, other: str) -> bool:
-    return (_fs_path(spark, one)[0].toUri().getPath()
-            == _fs_path(spark, other)[0].toUri().getPath())
+    return (fs_path(spark, one)[0].toUri().getPath()
+            == fs_path(spark, other)[0].toUri().getPath())
 
 
 def publish(spark: SparkSession, store: Store, policy: ResolutionPolicy = DEFAULT_POLICY) -> None:
@@ -162,7 +217,7 @@ def create_store(spark: SparkSession, store: Store, vocabulary: DataFrame | None
               if vocabulary is not None else _empty(spark, "concept"))
     check_unique_concepts(seeded)
     for table in ("participant", "reported_ethnicity", "predicted_ancestry"):
-        _empty(spark, table).write.mode("errorifexists").parquet(store.path(table))
+        writer(store, table, _empty(spark, table)).mode("errorifexists").parquet(store.path(table))
     seeded.write.mode("errorifexists").parquet(store.path("concept"))
     publish(spark, store)
     concepts = store.read(spark, "concept")
@@ -202,13 +257,13 @@ def drop_store(spark: SparkSession, store: Store) -> DataFrame:
         spark.sql(f"DROP DATABASE IF EXISTS `{store.database}`")
         dropped.append((store.database, "database"))
     if store.exists(spark):
-        retired, fs = _fs_path(spark, store.path(f"dropped/{time.time_ns():020d}"))
+        retired, fs = fs_path(spark, store.path(f"dropped/{time.time_ns():020d}"))
         fs.mkdirs(retired)
         tables = sorted(STORE_TABLES, key=lambda table: table == "concept")
         for folder in (*LOG_FOLDERS, *tables):
-            path, _ = _fs_path(spark, store.path(folder))
+            path, _ = fs_path(spark, store.path(folder))
             if fs.exists(path):
-                if not fs.rename(path, _fs_path(spark, f"{retired}/{folder}")[0]):
+                if not fs.rename(path, fs_path(spark, f"{retired}/{folder}")[0]):
                     raise OSError(f"can't move {store.path(folder)}")
                 dropped.append((folder, "folder"))
     return spark.createDataFrame(dropped, "name string, kind string")
@@ -238,14 +293,23 @@ def load_concepts(spark: SparkSession, store: Store, vocabulary: DataFrame) -> t
     return loaded, n
 
 
-def restore_table(spark: SparkSession, store: Store, table: str) -> None:
-    """Put the last version of a table back if a stop left none in its place."""
-    path, fs = _fs_path(spark, store.path(table))
-    before, _ = _fs_path(spark, store.path(f"replaced/{table}"))
+def _restore(spark: SparkSession, place: str, versions_in: str) -> None:
+    path, fs = fs_path(spark, place)
+    before, _ = fs_path(spark, versions_in)
     if not fs.exists(path) and fs.exists(before):
         versions = sorted(str(f.getPath()) for f in fs.listStatus(before))
         if versions:
-            fs.rename(_fs_path(spark, versions[-1])[0], path)
+            fs.rename(fs_path(spark, versions[-1])[0], path)
+
+
+def restore_table(spark: SparkSession, store: Store, table: str) -> None:
+    """Put the last version of a table or part back if a stop left none in its place."""
+    _restore(spark, store.path(table), store.path(f"replaced/{table}"))
+    parts, fs = fs_path(spark, store.path(f"replaced-parts/{table}"))
+    if fs.exists(parts):
+        for part in fs.listStatus(parts):
+            name = part.getPath().getName()
+            _restore(spark, store.path(f"{table}/{name}"), f"{parts}/{name}")
 
 
 def replace_table(spark: SparkSession, store: Store, table: str, rows: DataFrame) -> None:
@@ -258,10 +322,13 @@ def replace_table(spark: SparkSession, store: Store, table: str, rows: DataFrame
     the storage's own retention removes them.
     """
     staging = store.path(f"staging/{table}-{uuid.uuid4().hex}")
-    rows.write.parquet(staging)
-    path, fs = _fs_path(spark, store.path(table))
-    new, _ = _fs_path(spark, staging)
-    old, _ = _fs_path(spark, store.path(f"replaced/{table}/{time.time_ns():020d}"))
+    writer(store, table, rows).parquet(staging)
+    retired, fs = fs_path(spark, store.path(f"replaced-parts/{table}"))
+    if fs.exists(retired):  # they belong to the version that is replaced
+        fs.rename(retired, fs_path(spark, store.path(f"staging/{table}-parts-{uuid.uuid4().hex}"))[0])
+    path, fs = fs_path(spark, store.path(table))
+    new, _ = fs_path(spark, staging)
+    old, _ = fs_path(spark, store.path(f"replaced/{table}/{time.time_ns():020d}"))
     fs.mkdirs(old.getParent())
     if not fs.rename(path, old):
         raise OSError(f"can't move {store.path(table)}")
@@ -271,6 +338,34 @@ def replace_table(spark: SparkSession, store: Store, table: str, rows: DataFrame
     refresh(spark, store, table)
 
 
+def replace_parts(spark: SparkSession, store: Store, table: str, rows: DataFrame,
+                  parts: list[int]) -> None:
+    """Replace ``parts`` of a table by ``rows``, which may be computed from them.
+
+    All other parts keep their files. The new rows are written whole first. A
+    stop while the parts are exchanged leaves each of them as it was before or
+    as it is after, so the caller repeats a replacement that has the same result.
+    """
+    staging = store.path(f"staging/{table}-{uuid.uuid4().hex}")
+    writer(store, table, rows).parquet(staging)
+    column = PART_COLUMNS[table]
+    for part in parts:
+        place, fs = fs_path(spark, store.path(f"{table}/{column}={part}"))
+        new, _ = fs_path(spark, f"{staging}/{column}={part}")
+        if not fs.exists(new):  # nothing is left of this part
+            fs.mkdirs(new)
+        if fs.exists(place):
+            old, _ = fs_path(spark, store.path(
+                f"replaced-parts/{table}/{column}={part}/{time.time_ns():020d}"))
+            fs.mkdirs(old.getParent())
+            if not fs.rename(place, old):
+                raise OSError(f"can't move {place}")
+        if not fs.rename(new, place):
+            restore_table(spark, store, table)
+            raise OSError(f"can't move {new}")
+    refresh(spark, store, table)
+
+
 def refresh(spark: SparkSession, store: Store, table: str) -> None:
     """Let SQL over the store see a table's new files."""
     if spark.catalog.tableExists(f"{store.database}.{table}"):
@@ -309,7 +404,7 @@ def append_rows(store: Store, table: str, rows: DataFrame, run: str | None = Non
     writes anew. This keeps a table without a key free of doubled rows.
     """
     if run is None:
-        rows.write.mode("append").parquet(store.path(table))
+        writer(store, table, rows).mode("append").parquet(store.path(table))
     else:
         rows.write.mode("overwrite").parquet(store.path(f"{table}/run-{run}"))
     refresh(rows.sparkSession, store, table)
@@ -342,7 +437,7 @@ def bootstrap_store(spark: SparkSession, tables_dir: str, root: str, database: s
         raise StoreExistsError(f"a store already exists at {root}")
     for table in STORE_TABLES:
         rows = read_table(spark, tables_dir, table) if table in tables else _empty(spark, table)
-        rows.write.mode("errorifexists").parquet(store.path(table))
+        writer(store, table, rows).mode("errorifexists").parquet(store.path(table))
     publish(spark, store)
     return store
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concord import schemas
+from concord.functions.bins import hash_bucket
 from concord.operators import resolve as rs
 from concord.policy import DEFAULT_POLICY, ResolutionPolicy
 from concord.session import dimension
@@ -39,10 +40,6 @@ DEFAULT_BUCKETS = 32
 WRITERS_PER_BUCKET = 32
 
 
-def bucket_of(participant_id, buckets: int):
-    return F.pmod(F.xxhash64(participant_id), F.lit(buckets)).cast("int")
-
-
 def _key(policy: ResolutionPolicy):
     return F.struct(
         F.col("tier"), (-F.col("eth_count")).alias("neg_count"),
@@ -59,7 +56,12 @@ def maintained_path(output_dir: str) -> str:
 
 def read_maintained(spark: SparkSession, output_dir: str,
                     policy: ResolutionPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The maintained table as ``(participant_id, best_ethnicity_code)``."""
+    """The maintained table as ``(participant_id, best_ethnicity_code)``.
+
+    It is empty until a batch holds a report that counts.
+    """
+    if not path_exists(spark, maintained_path(output_dir)):
+        return spark.createDataFrame([], schemas.RESOLVED)
     table = spark.read.parquet(maintained_path(output_dir)).drop(BUCKET)
     answer = (F.when(F.col(f"{KEY}.tier") == 0, F.col(f"{KEY}.ethnicity_code"))
               .when(F.col(f"{KEY}.tier") == 1, F.lit(policy.other_code))
@@ -107,7 +109,7 @@ def start_resolution_stream(spark: SparkSession, reports_dir: str, concept: Data
         session = changed.sparkSession
         best = (rs.ranked_groups(changed, policy)
                 .groupBy("participant_id").agg(F.min(_key(policy)).alias(KEY))
-                .withColumn(BUCKET, bucket_of(F.col("participant_id"), buckets))
+                .withColumn(BUCKET, hash_bucket("participant_id", buckets))
                 .persist(StorageLevel.MEMORY_AND_DISK))
         schema = best.schema
         if not path_exists(session, table):

@@ -120,8 +120,8 @@ def test_flatten_absent_list_gives_no_rows(spark):
 
 def test_emergency_extract_keeps_every_row(spark):
     # Made-up emergency attendances, including a null id, a null code and a null time.
-    ae = spark.createDataFrame([("1", "A", dt.datetime(2020, 1, 2, 3, 4)), (None, None, None),
-                                ("1", "A", dt.datetime(2020, 1, 2, 3, 4))], schemas.AE)
+    first = (1, "1", "A", dt.datetime(2020, 1, 2, 3, 4), "P1", "1", "1", dt.date(2020, 3, 31))
+    ae = spark.createDataFrame([first, (2, *[None] * 7), first], schemas.AE)
     rows = ex.extract_emergency(ae).collect()
     assert len(rows) == 3 and rows[0]["source"] == "HES_AE"
     assert rows[0]["source_date"] == dt.date(2020, 1, 2)
