@@ -31,6 +31,7 @@ from concord.policy import (
 from concord.plans import feeds
 from concord.plans import history as hist
 from concord.plans import ingest as ing
+from concord.plans import maintenance as mt
 from concord.plans import profile_report as prof
 from concord.plans import reconcile as rec
 from concord.plans import release as rel
@@ -477,6 +478,32 @@ def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.ingest_reports(spark, store, _raw_reports(spark, tables_dir)).appended
 
 
+def reload_admissions_year(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
+    """The stored reports after one year's admissions are loaded anew."""
+    store = _work_store(spark, tables_dir, "reload")
+    mt.reload_admissions_year(spark, store, Tables(spark, tables_dir).apc, year)
+    return store.read(spark, "reported_ethnicity")
+
+
+def _store_with_ancestry(spark: SparkSession, tables_dir: str, purpose: str) -> st.Store:
+    store = _work_store(spark, tables_dir, purpose)
+    ing.load_predicted_ancestry(spark, store, Tables(spark, tables_dir).ancestry_stats)
+    return store
+
+
+def erase_withdrawn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase participants who withdrew; returns the receipt per table and participant."""
+    t = Tables(spark, tables_dir)
+    store = _store_with_ancestry(spark, tables_dir, "erase")
+    gone = mt.withdrawn_participants(t.cancer_registration, t.event_detail)
+    return mt.erase_participants(spark, store, gone)
+
+
+def repair_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside the rows that break the store's constraints; returns their numbers."""
+    return mt.repair_store(spark, _store_with_ancestry(spark, tables_dir, "repair"))
+
+
 def _reconciled(spark: SparkSession, tables_dir: str) -> rec.Reconciliation:
     t = Tables(spark, tables_dir)
     return rec.reconcile(_raw_reports(spark, tables_dir), t.reported_ethnicity, t.concept,

@@ -19,10 +19,11 @@ run repeated under its own id keeps its load log and appends what is missing.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from concord import schemas
 from concord.functions.codes import parse_iso_date
@@ -48,11 +49,12 @@ class MissingVocabularyError(RuntimeError):
 
 @dataclass
 class LoadResult:
-    """What one load did: the rows it appended and the rows it rejected."""
+    """What one load did: the rows it appended, and the rows and file lines it rejected."""
 
     run_id: str
     appended: DataFrame
     quarantined: DataFrame
+    unreadable: DataFrame | None = None
 
 
 def _require_vocabulary(concept: DataFrame, codes: list[tuple[str, str]] | None = None) -> None:
@@ -114,14 +116,9 @@ def _write_load(spark: SparkSession, store: st.Store, load: str, run: str,
 def write_participants(spark: SparkSession, store: st.Store, changed: DataFrame) -> None:
     """Upsert ``changed`` participants, rewriting only the buckets they fall in."""
     buckets = st.touched_parts(store, "participant", changed)
-    if not buckets:
-        return
-    if st.in_parts(spark, store, "participant"):
+    if buckets:
         rows = mg.upsert_participants(st.read_parts(spark, store, "participant", buckets), changed)
         st.replace_parts(spark, store, "participant", rows, buckets)
-    else:
-        st.replace_table(spark, store, "participant",
-                         mg.upsert_participants(store.read(spark, "participant"), changed))
 
 
 def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
@@ -259,6 +256,24 @@ def ingest_records(spark: SparkSession, store: st.Store, records: DataFrame,
     return _write_load(spark, store, "records", run, invalid, participants, valid)
 
 
+def ingest_record_files(spark: SparkSession, store: st.Store, folder: str,
+                        run_id: str | None = None) -> LoadResult:
+    """Load files of nested participant records, one JSON record per line.
+
+    Lines that don't hold a whole record of the declared schema load nothing;
+    they are quarantined with their text. All other lines load as in
+    :func:`ingest_records`. Lines are parsed once, whatever file they lie in.
+    """
+    run = run_id or uuid.uuid4().hex
+    schema = StructType([*schemas.PARTICIPANT_RECORD, StructField("line", StringType())])
+    lines = spark.read.schema(schema).option("columnNameOfCorruptRecord", "line").json(folder)
+    parsed = st.stage(spark, store, run, "records", lines)
+    unreadable = st.quarantine(store, "record_lines", run,
+                               parsed.where(F.col("line").isNotNull()).select("line"))
+    result = ingest_records(spark, store, parsed.where(F.col("line").isNull()).drop("line"), run)
+    return replace(result, unreadable=unreadable)
+
+
 def validate_ancestry(stats: DataFrame, concept: DataFrame, participants: DataFrame) -> DataFrame:
     """Per-sample proportions in long form with cids and a reason if invalid.
 

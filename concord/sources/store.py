@@ -46,6 +46,8 @@ SNAPSHOT_TABLES = ("concept", "participant", "reported_ethnicity")
 LOG_FOLDERS = ("replaced", "replaced-parts", "staging", "loads", "quarantine")
 # The folders within a table: participants by hash of their id, reports by year.
 PART_COLUMNS = {"participant": "bucket", "reported_ethnicity": "report_year"}
+# The folder of rows whose part is null, as Spark names it.
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoreExistsError(RuntimeError):
@@ -121,28 +123,34 @@ def writer(store: Store, table: str, rows: DataFrame) -> DataFrameWriter:
 def in_parts(spark: SparkSession, store: Store, table: str) -> bool:
     """Whether all of a table's files lie in its parts.
 
-    Rows that SQL statements insert lie beside them, until the table is next
-    replaced as a whole.
+    Rows that SQL statements insert lie beside them, until a part of the table
+    is next replaced.
     """
     path, fs = fs_path(spark, store.path(table))
     return not any(f.isFile() and f.getPath().getName().endswith(".parquet")
                    for f in fs.listStatus(path))
 
 
-def read_parts(spark: SparkSession, store: Store, table: str, parts: list[int]) -> DataFrame:
+def _in(column: Column, parts: list[int | None]) -> Column:
+    """Whether a part is one of ``parts``, where None is the part of rows without a year."""
+    found = column.isin([p for p in parts if p is not None])
+    return found | column.isNull() if None in parts else found
+
+
+def read_parts(spark: SparkSession, store: Store, table: str,
+               parts: list[int | None]) -> DataFrame:
     """The rows in ``parts`` of a table; the scan lists only the folders of these parts."""
     restore_table(spark, store, table)
     column = PART_COLUMNS[table]
     if not in_parts(spark, store, table):
-        return store.read(spark, table).where(_part_of(store, table).isin(parts))
+        return store.read(spark, table).where(_in(_part_of(store, table), parts))
     return (spark.read.schema(StructType([*STORE_TABLES[table], StructField(column, IntegerType())]))
-            .parquet(store.path(table)).where(F.col(column).isin(parts)).drop(column))
+            .parquet(store.path(table)).where(_in(F.col(column), parts)).drop(column))
 
 
-def touched_parts(store: Store, table: str, rows: DataFrame) -> list[int]:
+def touched_parts(store: Store, table: str, rows: DataFrame) -> list[int | None]:
     """The parts that ``rows`` fall in: at most the buckets of the store or the years of a calendar."""
-    found = rows.select(_part_of(store, table)).distinct().collect()
-    return sorted(r[0] for r in found if r[0] is not None)
+    return [r[0] for r in rows.select(_part_of(store, table)).distinct().collect()]
 
 
 def seed_vocabulary(vocabulary: DataFrame) -> DataFrame:
@@ -339,24 +347,29 @@ def replace_table(spark: SparkSession, store: Store, table: str, rows: DataFrame
 
 
 def replace_parts(spark: SparkSession, store: Store, table: str, rows: DataFrame,
-                  parts: list[int]) -> None:
+                  parts: list[int | None]) -> None:
     """Replace ``parts`` of a table by ``rows``, which may be computed from them.
 
     All other parts keep their files. The new rows are written whole first. A
     stop while the parts are exchanged leaves each of them as it was before or
     as it is after, so the caller repeats a replacement that has the same result.
     """
+    if not in_parts(spark, store, table):
+        elsewhere = store.read(spark, table).where(~F.coalesce(
+            _in(_part_of(store, table), parts), F.lit(False)))
+        replace_table(spark, store, table, elsewhere.unionByName(rows))
+        return
     staging = store.path(f"staging/{table}-{uuid.uuid4().hex}")
     writer(store, table, rows).parquet(staging)
-    column = PART_COLUMNS[table]
     for part in parts:
-        place, fs = fs_path(spark, store.path(f"{table}/{column}={part}"))
-        new, _ = fs_path(spark, f"{staging}/{column}={part}")
+        folder = f"{PART_COLUMNS[table]}={NO_PART if part is None else part}"
+        place, fs = fs_path(spark, store.path(f"{table}/{folder}"))
+        new, _ = fs_path(spark, f"{staging}/{folder}")
         if not fs.exists(new):  # nothing is left of this part
             fs.mkdirs(new)
         if fs.exists(place):
             old, _ = fs_path(spark, store.path(
-                f"replaced-parts/{table}/{column}={part}/{time.time_ns():020d}"))
+                f"replaced-parts/{table}/{folder}/{time.time_ns():020d}"))
             fs.mkdirs(old.getParent())
             if not fs.rename(place, old):
                 raise OSError(f"can't move {place}")
