@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.hash_index import HashIndex
@@ -25,9 +25,8 @@ from concord.llm.tables import documents, staged, utf8
 # White space around a line that makes no difference.
 MARGIN = b" \t\n\v\f\r"
 MIN_CHARS = 10
-# Lines in the arrays of one shard (about 26 bytes each), and lines that one task looks up.
+# Lines in the arrays of one shard, about 26 bytes each.
 SHARD_LINES = 1 << 21
-TASK_LINES = 1 << 20
 NO_ID = (1 << 63) - 1
 
 
@@ -50,8 +49,8 @@ def _halves(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return both[:, 0], both[:, 1]
 
 
-def _repeated_lines(rows: DataFrame, min_chars: int) -> tuple[DataFrame, int]:
-    """``(a, b, n, first)`` of lines in two or more documents, and the number of all lines."""
+def _repeated_lines(rows: DataFrame, min_chars: int) -> DataFrame:
+    """``(a, b, n, first)`` of lines in two or more documents."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [_digests(text, min_chars) for text in utf8(batch.column(1))]
@@ -62,13 +61,10 @@ def _repeated_lines(rows: DataFrame, min_chars: int) -> tuple[DataFrame, int]:
                 [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(ids)],
                 ["a", "b", "id"])
 
-    seen = Observation()
-    lines = (rows.mapInArrow(split, "a long, b long, id long")
-             .observe(seen, F.count(F.lit(1)).alias("lines"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
-                                    F.max("id").alias("last"))
-             .where("first < last").drop("last"))
-    return staged(lines, "repeated-lines"), seen.get["lines"]
+    return staged(rows.mapInArrow(split, "a long, b long, id long")
+                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
+                                         F.max("id").alias("last"))
+                  .where("first < last").drop("last"), "repeated-lines")
 
 
 def _index(lines: DataFrame, shards: int) -> DataFrame:
@@ -143,9 +139,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.col(text_col).cast("string").alias("text"))
-    lines, n_lines = _repeated_lines(rows, min_chars)
+    lines = _repeated_lines(rows, min_chars)
     shards = max(1, math.ceil(lines.count() / SHARD_LINES))
-    blocks = max(1, math.ceil(n_lines / shards / TASK_LINES))
+    # Hashes stream past the arrays, so blocks only spread the work over the session's tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, tasks // shards)
     superfluous = _superfluous(rows, _index(lines, shards), shards, blocks, min_chars)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

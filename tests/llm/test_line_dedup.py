@@ -50,10 +50,9 @@ def _plain(rows: list) -> list:
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("limits", [(1 << 21, 1 << 20), (3, 5)])
-def test_texts_equal_plain_ones(spark, monkeypatch, limits):
-    monkeypatch.setattr(line_dedup, "SHARD_LINES", limits[0])
-    monkeypatch.setattr(line_dedup, "TASK_LINES", limits[1])
+@pytest.mark.parametrize("shard_lines", [1 << 21, 10, 3])
+def test_texts_equal_plain_ones(spark, monkeypatch, shard_lines):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", shard_lines)
     draw = random.Random(1)
     pool = ["All rights reserved", "  all RIGHTS reserved\t", "ÄÄÄÄÄÄÄÄÄÄ", "ääääääääää", "short",
             "ÄÄÄÄÄÄÄÄÄ", "", " no ascii space", "no ascii space", "0123456789", "x\r",
