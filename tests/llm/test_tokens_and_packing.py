@@ -54,7 +54,7 @@ def test_a_tokenizer_that_joins_words_is_refused():
 
 
 def test_a_small_cache_gives_the_same_ids(path):
-    small = WordTokens(path, cached_words=3)
+    small = WordTokens(path, cache_bytes=500)
     text = b"one two three four five one two 0 three"
     assert b"".join(ids for _, ids in small.encode([text, text])) == np.array(
         expected_ids(path, text.decode()) * 2, dtype="<u4").tobytes()
