@@ -3,6 +3,9 @@
     python -m concord create-store --store ROOT --vocabulary FILE.csv
     python -m concord drop-store --store ROOT
     python -m concord ingest-admissions --store ROOT --apc PATH
+    python -m concord ingest-feeds --store ROOT --tables DIR
+    python -m concord reconcile --store ROOT --tables DIR --out PATH
+    python -m concord release --store ROOT --tables DIR --out PATH
     python -m concord resolve --store ROOT --out PATH
     python -m concord profile --tables DIR --out PATH
 
@@ -35,6 +38,14 @@ def _parser() -> argparse.ArgumentParser:
     i = sub.add_parser("ingest-admissions", help="load admission episodes into the store")
     i.add_argument("--store", required=True)
     i.add_argument("--apc", required=True, help="Parquet file or folder of admission episodes")
+    for name, text in (("ingest-feeds", "load every raw feed into the store"),
+                       ("reconcile", "write what only the feeds or only the store hold"),
+                       ("release", "publish all participants with their resolved code")):
+        a = sub.add_parser(name, help=text)
+        a.add_argument("--store", required=True)
+        a.add_argument("--tables", required=True, help="folder of <table>.parquet feeds")
+        if name != "ingest-feeds":
+            a.add_argument("--out", required=True)
     r = sub.add_parser("resolve", help="write one resolved code per participant")
     r.add_argument("--store", required=True)
     r.add_argument("--out", required=True)
@@ -63,6 +74,31 @@ def main(argv: list[str] | None = None) -> int:
         result = ingest_admissions(spark, store, apc)
         print(json.dumps({"run_id": result.run_id, "appended": result.appended.count(),
                           "quarantined": result.quarantined.count()}))
+    elif args.command == "ingest-feeds":
+        from concord import jobs
+        from concord.plans.ingest import ingest_reports
+        store = st.open_store(spark, st.Store(args.store, args.database))
+        result = ingest_reports(spark, store, jobs.raw_reports(spark, args.tables))
+        print(json.dumps({"run_id": result.run_id, "appended": result.appended.count(),
+                          "quarantined": result.quarantined.count()}))
+    elif args.command == "reconcile":
+        from concord import jobs
+        from concord.plans.reconcile import reconcile
+        store = st.open_store(spark, st.Store(args.store, args.database))
+        result = reconcile(jobs.raw_reports(spark, args.tables),
+                           store.read(spark, "reported_ethnicity"), store.read(spark, "concept"),
+                           f"{args.out}/all")
+        result.differences.write.parquet(f"{args.out}/differences")
+        print(json.dumps([r.asDict() for r in result.totals.collect()]))
+    elif args.command == "release":
+        from concord.plans.release import release_participants
+        from concord.sources.tables import read_table
+        from concord.sources.versions import publish_version
+        store = st.open_store(spark, st.Store(args.store, args.database))
+        rows = release_participants(
+            *[store.read(spark, t) for t in ("participant", "reported_ethnicity", "concept")],
+            read_table(spark, args.tables, "ethnicity_category"))
+        print(json.dumps({"version": publish_version(rows, args.out)}))
     elif args.command == "resolve":
         from concord.operators.resolve import resolve_best
         store = st.open_store(spark, st.Store(args.store, args.database))

@@ -35,6 +35,7 @@ from concord.plans import maintenance as mt
 from concord.plans import profile_report as prof
 from concord.plans import reconcile as rec
 from concord.plans import release as rel
+from concord.plans.reliability import source_reliability
 from concord.session import new_work_dir
 from concord.sources import source_query as src
 from concord.sources import store as st
@@ -467,7 +468,8 @@ def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.resolve_all_feeds(t.apc, t.op, union_registrations(spark, tables_dir), t.concept)
 
 
-def _raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports of all feeds as a load takes them, before validation."""
     t = Tables(spark, tables_dir)
     return feeds.raw_reports(t.apc, t.op, union_registrations(spark, tables_dir), t.ae)
 
@@ -475,7 +477,7 @@ def _raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every raw feed into a copy of the store; returns the appended reports."""
     store = _work_store(spark, tables_dir, "ingest-feeds")
-    return ing.ingest_reports(spark, store, _raw_reports(spark, tables_dir)).appended
+    return ing.ingest_reports(spark, store, raw_reports(spark, tables_dir)).appended
 
 
 def reload_admissions_year(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
@@ -504,9 +506,15 @@ def repair_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.repair_store(spark, _store_with_ancestry(spark, tables_dir, "repair"))
 
 
+def estimate_source_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each source reports a code where another is true, to test the source ranking."""
+    return source_reliability(_decoded(Tables(spark, tables_dir)),
+                              new_work_dir(spark, "reliability"))
+
+
 def _reconciled(spark: SparkSession, tables_dir: str) -> rec.Reconciliation:
     t = Tables(spark, tables_dir)
-    return rec.reconcile(_raw_reports(spark, tables_dir), t.reported_ethnicity, t.concept,
+    return rec.reconcile(raw_reports(spark, tables_dir), t.reported_ethnicity, t.concept,
                          new_work_dir(spark, "reconcile"))
 
 
