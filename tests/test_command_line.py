@@ -37,6 +37,16 @@ def test_create_ingest_resolve(tmp_path, sf0001):
     loaded = json.loads(_run("ingest-admissions", "--store", store, "--apc",
                              f"{sf0001}/apc.parquet", tmp_path=tmp_path)[-1])
     assert loaded["appended"] > 0 and loaded["quarantined"] > 0
+    shared = ["--shared-folder", str(tmp_path / "shared")]
+    feeds = ["--store", store, "--tables", sf0001]
+    loaded = json.loads(_run(*shared, "ingest-feeds", *feeds, tmp_path=tmp_path)[-1])
+    assert loaded["appended"] > 0 and loaded["quarantined"] > 0
+    totals = json.loads(_run(*shared, "reconcile", *feeds, "--out", str(tmp_path / "compared"),
+                             tmp_path=tmp_path)[-1])
+    assert len(totals) == 4 and not any(t["n_missing"] or t["n_unsupported"] for t in totals)
+    released = json.loads(_run(*shared, "release", *feeds, "--out", str(tmp_path / "release"),
+                               tmp_path=tmp_path)[-1])
+    assert os.path.isdir(tmp_path / "release" / released["version"])
     _run("resolve", "--store", store, "--out", str(tmp_path / "resolved"), tmp_path=tmp_path)
     assert any(name.endswith(".parquet") for name in os.listdir(tmp_path / "resolved"))
     dropped = json.loads(_run("drop-store", "--store", store, tmp_path=tmp_path)[-1])["dropped"]
