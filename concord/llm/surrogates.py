@@ -46,22 +46,42 @@ FIRST_NAMES = [
 ]
 
 
-def permuted(index: int, size: int, key: str) -> int:
-    """A keyed one-to-one mapping of ``range(size)``: a Feistel network, walked
-    until it is back in range."""
+# Words within family names, which stay.
+PARTICLES = ["van", "von", "der", "den", "ter", "de", "del", "della", "di", "da", "dos", "du", "la",
+             "le", "bin", "al", "el", "y"]
+
+
+def permuted(index: int, size: int, key: str, back: bool = False) -> int:
+    """A keyed one-to-one mapping of ``range(size)``, or its inverse: a Feistel
+    network, walked until it is back in range."""
     half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
+
+    def digest(step: int, part: int) -> int:
+        return int.from_bytes(hashlib.blake2b(
+            f"{step}:{part}".encode(), key=key.encode()[:64],
+            digest_size=half // 8 + 1).digest(), "big") & mask
+
     while True:
         left, right = index >> half, index & mask
-        for step in range(6):
-            digest = hashlib.blake2b(f"{step}:{right}".encode(), key=key.encode()[:64],
-                                     digest_size=half // 8 + 1).digest()
-            left, right = right, left ^ int.from_bytes(digest, "big") & mask
+        for step in reversed(range(6)) if back else range(6):
+            if back:
+                left, right = right ^ digest(step, left), left
+            else:
+                left, right = right, left ^ digest(step, right)
         index = left << half | right
         if index < size:
             return index
 
 
+def successor(index: int, size: int, key: str) -> int:
+    """What follows ``index`` when ``range(size)`` lies in a circle in a keyed order.
+
+    This is one-to-one as well, and never the index itself if there is another.
+    """
+    return permuted((permuted(index, size, key) + 1) % size, size, key, back=True)
+
+
 @lru_cache(maxsize=100_000)
 def alphabet_of(c: str) -> str:
     """Letters that may replace ``c`` in a script without an alphabet above: those
@@ -95,7 +115,7 @@ def permuted_text(text: str, key: str, valid: Callable[[str], bool] = lambda _:
         index = index * len(alphabet) + alphabet.index(c)
     start = index
     while True:
-        index = permuted(index, size, f"{key}:{hashlib.md5(shape.encode()).hexdigest()}")
+        index = successor(index, size, f"{key}:{hashlib.md5(shape.encode()).hexdigest()}")
         rest, out = index, []
         for alphabet in reversed(own):
             rest, at = divmod(rest, len(alphabet))
@@ -142,7 +162,7 @@ def _address(text: str, key: str) -> str | None:
         return None
     start = number = int.from_bytes(bytes(parts), "big")
     while True:
-        number = permuted(number, 1 << 32, key)
+        number = successor(number, 1 << 32, key)
         parts = number.to_bytes(4, "big")
         if number == start or 0 < parts[0] < 224:
             return ".".join(map(str, parts))
@@ -158,9 +178,10 @@ def _person(text: str, key: str) -> str:
     out = []
     for name in text.split(" "):
         known = next((names for names in FIRST_NAMES if name in names), None)
-        if known:
-            at = permuted(known.index(name), len(known), key)
-            out.append(known[at if known[at] != name else permuted(at, len(known), key)])
+        if name.lower() in PARTICLES:
+            out.append(name)
+        elif known:
+            out.append(known[successor(known.index(name), len(known), key)])
         else:
             out.append(permuted_text(name, key, valid=lambda new: not any(
                 new.capitalize() in names for names in FIRST_NAMES)))
@@ -170,7 +191,7 @@ def _person(text: str, key: str) -> str:
 # A capitalised name, or one in a script without capitals; initials may precede it.
 CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џά-ώ]"
 NAME = rf"{CAPITAL}[^\W\d_]*(?:['’-][^\W\d_]+)*"
-FULL_NAME = rf"(?:{CAPITAL}\. ?)*{NAME}(?: {NAME})?"
+FULL_NAME = rf"(?:{CAPITAL}\. ?)*{NAME}(?:(?: (?:{'|'.join(PARTICLES)}))* {NAME}){{0,3}}"
 
 # Kind, characters of which every match has one (none: always sought), pattern and
 # surrogate. A group named "own" is replaced alone; earlier kinds take precedence.
