@@ -16,16 +16,27 @@ from concord.llm.tables import documents, staged, tokenizer_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality model accepts."""
+    """Documents that the quality model accepts; all of them if none has a label to learn from."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    if labels.where("quality is not null").join(docs, "doc_id", "left_semi").isEmpty():
+        return docs
     rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies."""
+    """The document with the least id of each group of near copies.
+
+    Of repeated rows, with equal id and text, one stays. Rows without an id all stay.
+    """
     copies = link_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1")
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi")
+                         .dropDuplicates(["doc_id", "text"])).select(docs.columns))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
