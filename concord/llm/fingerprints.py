@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concord.llm.tables import documents
+from concord.llm.tables import documents, staged
 from concord.session import dimension
 
 # Least cells for each of the three hash functions in a stored fingerprint.
@@ -157,20 +157,62 @@ def likeness(a: Column, b: Column) -> Column:
     return let(unlike, lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
 
 
+def stored_table(stored: Column) -> Column:
+    """Size and cells of a table from its :func:`fingerprint`."""
+    parts = F.split(stored, "-")
+
+    def cell(part: Column) -> Column:
+        return let(F.split(part, r"\."), lambda of: F.struct(
+            of[0].cast("long").alias("cell"), of[1].cast("int").alias("n"),
+            F.conv(of[2], 16, -10).cast("long").alias("key")))
+
+    return F.struct(parts[0].cast("long").alias("cells"),
+                    F.transform(F.slice(parts, F.lit(2), F.size(parts)), cell).alias("table"))
+
+
+def folded(stored: Column, cells: Column) -> Column:
+    """The table as it would be with fewer cells; both sizes are powers of two."""
+    return summed(F.transform(stored["table"], lambda c: F.struct(
+        (F.pmod(c["cell"], cells) + F.floor(c["cell"] / stored["cells"]) * cells).alias("cell"),
+        c["n"].alias("n"), c["key"].alias("key"))))
+
+
+def stored_likeness(a: Column, b: Column) -> Column:
+    """Likeness of two texts from their stored fingerprints alone, from 0 to 1.
+
+    The larger table is folded to the size of the smaller one. Null if either is
+    null, or if the texts differ by more digests than these cells can tell.
+    """
+    def digests_in(stored: Column) -> Column:
+        return F.aggregate(stored["table"], F.lit(0), lambda n, c: n + c["n"]) / 3
+
+    def compare(x: Column, y: Column) -> Column:
+        unlike = let(F.least(x["cells"], y["cells"]),
+                     lambda n: differing(folded(x, n), folded(y, n), n))
+        total = digests_in(x) + digests_in(y)
+        return F.when(total == 0, 1.0).otherwise((total - unlike) / (total + unlike))
+
+    return let(stored_table(a), lambda x: let(stored_table(b), lambda y: compare(x, y)))
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, next_text)``: the text of the next lower id, or for the
     least id that of the highest.
 
     Documents are ordered in ranges of ids, which hold a bounded number each.
-    Only the highest id of each range takes part in the order of the ranges.
+    The highest ids of the ranges are dealt out in order, so that each task puts
+    its own share of them in order, and one row for each share joins these.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.floor(F.col("doc_id") / IDS_TOGETHER).alias("range"))
-    everywhere = Window.orderBy(F.desc("range"))
-    heads = docs.groupBy("range").agg(F.max("doc_id").alias("head"))
-    after = heads.select("range", F.coalesce(
-        F.lead("head").over(everywhere),
-        F.first("head").over(everywhere)).alias("doc_id"))
+    heads = staged(docs.groupBy("range").agg(F.max("doc_id").alias("head"))
+                   .repartitionByRange("range").withColumn("share", F.spark_partition_id()), "heads")
+    shares = Window.orderBy(F.desc("share"))
+    lower = heads.groupBy("share").agg(F.max_by("head", "range").alias("top")).select(
+        "share", F.coalesce(F.lead("top").over(shares), F.first("top").over(shares)).alias("lower"))
+    after = heads.join(F.broadcast(lower), "share").select("range", F.coalesce(
+        F.lead("head").over(Window.partitionBy("share").orderBy(F.desc("range"))),
+        "lower").alias("doc_id"))
     first = docs.select("doc_id", F.col("text").alias("first_text")).join(
         dimension(after), "doc_id").drop("doc_id").dropDuplicates(["range"])
     within = Window.partitionBy("range").orderBy(F.desc("doc_id"), "text")

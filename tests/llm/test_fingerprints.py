@@ -6,7 +6,10 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from concord.llm.fingerprints import compare_with_edits, differing, digests, table
+from concord.llm.fingerprints import (
+    compare_with_edits, differing, digests, fingerprint, likeness, sketch, stored_likeness, table,
+    with_next_text,
+)
 
 WORDS = [f"word{i}" for i in range(300)]
 # Made-up texts, with a null, repeated texts and gaps between the ids.
@@ -62,3 +65,31 @@ def test_scattered_edits_of_long_texts_leave_them_alike(spark):
                  [(2, " ".join(parts)), (1, "Now, " + " ".join(parts))]):
         docs = spark.createDataFrame(rows, "doc_id long, text string")
         assert all(r["near_next"] > 0.95 for r in compare_with_edits(docs).collect())
+
+
+def test_order_of_ids_far_apart(spark):
+    ids = [(i * i * i * 1009 - 10**6,) for i in range(400)]
+    docs = spark.createDataFrame(ids, "doc_id long").repartition(7).withColumn(
+        "text", F.col("doc_id").cast("string"))
+    order = sorted((i for i, in ids), reverse=True)
+    after = {r["doc_id"]: int(r["next_text"]) for r in with_next_text(docs).collect()}
+    assert after == dict(zip(order, [*order[1:], order[0]]))
+
+
+def test_stored_fingerprints_compare_without_their_texts(spark):
+    lines = [f"line {i} of a made-up text" for i in range(60)]
+    texts = ["", "one", "\n".join(lines), "\n".join(lines[:57]), "\n".join([*lines[3:], "new"]),
+             "\n".join(lines[:8]), "\n".join(lines[5:15])]
+    a = spark.createDataFrame([(t,) for t in texts], "a string").select(
+        "a", sketch(F.col("a")).alias("x"))
+    pairs = a.crossJoin(a.toDF("b", "y")).select(
+        "a", "b", likeness(F.col("x"), F.col("y")).alias("full"), "x", "y")
+    rows = pairs.select("a", "b", "full", fingerprint(F.col("x")).alias("x"),
+                        fingerprint(F.col("y")).alias("y")).select(
+        "a", "b", "full", stored_likeness(F.col("x"), F.col("y")).alias("stored")).collect()
+    for r in rows:
+        own, other = ({p for p in r[side].split("\n") if p} for side in "ab")
+        union = len(own | other)
+        assert r["full"] == (len(own & other) / union if union else 1.0)
+        # The least table has 48 cells, which peel up to some 40 digests.
+        assert r["stored"] == (r["full"] if len(own ^ other) <= 40 else None)
