@@ -41,7 +41,11 @@ ENDING_WEIGHT = 5.0
 # Words or pairs that a task holds before it adds them up and passes them on.
 HELD = 1 << 22
 # Tokens and texts that a task works on at once.
-PORTION, TEXTS = 1 << 20, 1_000
+PORTION, TEXTS = 1 << 18, 500
+# Counts of neighbours that a task multiplies by the gains of all classes at once.
+SIDES = 10_000
+# Entries of the table that finds most known words at once.
+SLOTS = 1 << 22
 # Words, and bytes of the longest one, that a worker remembers.
 REMEMBERED, LONGEST = 500_000, 100
 
@@ -61,27 +65,50 @@ def ending(keys: np.ndarray) -> np.ndarray:
     return (-1 - keys) % ENDINGS
 
 
-class Tokens(dict):
-    """The token of each word: its place among the known keys, from 1, or its key.
+class WordKeys(dict):
+    """Keys of the words that a worker has seen, up to a bounded number."""
 
-    Token 0 is the end of a text.
+    def __missing__(self, word: bytes) -> int:
+        key = word_key(word)
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
+            self[word] = key
+        return key
+
+
+_KEYS = WordKeys()
+
+
+def text_keys(text: bytes) -> np.ndarray:
+    """Keys of the words of a text, and 0 for its end."""
+    words = text.lower().split()
+    return np.fromiter(chain(map(_KEYS.__getitem__, words), (0,)), np.int64, len(words) + 1)
+
+
+class Places:
+    """Finds keys among the sorted ``known`` ones.
+
+    Each slot of a table names the most frequent word that falls into it, which
+    settles nearly all words in one step; the others are searched for.
     """
 
-    def __init__(self, known: np.ndarray):
-        super().__init__()
+    def __init__(self, known: np.ndarray, counts: np.ndarray):
         self.known = known
+        self.slots = np.zeros(SLOTS, dtype=np.int32)
+        order = np.argsort(counts, kind="stable")
+        self.slots[self.slot(known[order])] = order
 
-    def __missing__(self, word: bytes) -> int:
-        key = word_key(word)
-        at = int(np.searchsorted(self.known, key))
-        token = at + 1 if at < len(self.known) and self.known[at] == key else key
-        if len(self) < REMEMBERED and len(word) <= LONGEST:
-            self[word] = token
-        return token
+    @staticmethod
+    def slot(keys: np.ndarray) -> np.ndarray:
+        return (keys // ENDINGS) & (SLOTS - 1)
 
-    def of(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter(chain(map(self.__getitem__, words), (0,)), np.int64, len(words) + 1)
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, from 1, or else the key itself."""
+        if not len(self.known):
+            return keys
+        at = self.slots[self.slot(keys)]
+        other = np.flatnonzero(self.known[at] != keys)
+        at[other] = np.minimum(np.searchsorted(self.known, keys[other]), len(self.known) - 1)
+        return np.where(self.known[at] == keys, at + 1, keys)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -147,10 +174,10 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, texts, held = Tokens(np.empty(0, dtype=np.int64)), [], 0
+        texts, held = [], 0
         for batch in batches:
             for text in utf8(batch.column(0)):
-                texts.append(tokens.of(text))
+                texts.append(text_keys(text))
                 held += len(texts[-1])
                 if held > HELD:
                     yield added(texts)
@@ -176,19 +203,20 @@ def least_known_count(counts: DataFrame) -> int:
     return least
 
 
-def tokenised(docs: DataFrame, known: np.ndarray, id_col: str, text_col: str) -> DataFrame:
+def tokenised(docs: DataFrame, known: np.ndarray, counts: np.ndarray, id_col: str,
+              text_col: str) -> DataFrame:
     """``(id_col, row, held_out, tokens)``: each text's tokens with its end, and a row number."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, row = Tokens(known), TaskContext.get().partitionId() << 33
+        places, row = Places(known, counts), TaskContext.get().partitionId() << 33
         for batch in (whole.slice(start, TEXTS) for whole in batches
                       for start in range(0, len(whole), TEXTS)):
-            own = [tokens.of(text) for text in utf8(batch.column(2))]
+            own = [text_keys(text) for text in utf8(batch.column(2))]
             ends = np.cumsum([0, *map(len, own)], dtype=np.int32)
             rows = pa.array(np.arange(row, row + len(own)))
             row += len(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), rows, batch.column(1), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *own])))],
+                    pa.array(ends), pa.array(places.tokens(np.concatenate(own))))],
                 [id_col, "row", "held_out", "tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -206,12 +234,13 @@ def steps(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[0, tokens[:-1]][:len(tokens)], tokens
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same texts in batches of a bounded number of tokens, or of one longer text."""
+def portions(batches: Iterator[pa.RecordBatch], column: str = "tokens",
+             most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded number of list entries, or of one longer list."""
     for batch in batches:
-        ends, start = np.cumsum(batch.column("tokens").value_lengths()), 0
+        ends, start = np.cumsum(batch.column(column).value_lengths()), 0
         while start < len(batch):
-            full = (ends[start - 1] if start else 0) + PORTION
+            full = (ends[start - 1] if start else 0) + (most or PORTION)
             stop = max(start + 1, int(np.searchsorted(ends, full, "right")))
             yield batch.slice(start, stop - start)
             start = stop
@@ -244,37 +273,44 @@ def square(pairs: DataFrame, size: int) -> np.ndarray:
 
 
 def neighbours(texts: DataFrame, own: np.ndarray, size: int, rare: bool) -> DataFrame:
-    """``(word, side, n)``: how often a word has a neighbour of each class.
+    """``(word, sides)``: how often a word has a neighbour of each class.
 
-    ``side`` is the class of the word after it, or ``size`` more than the class
-    of the word before it. Rare words are left out unless ``rare``.
+    A side is the class of the word after it, or ``size`` more than the class of
+    the word before it; each count is multiplied by ``2 * size`` and added to its
+    side. Rare words are left out unless ``rare``.
     """
-    def added(held: list[np.ndarray]) -> pa.RecordBatch:
-        word, side = np.concatenate(held, axis=1)
-        order = np.lexsort((side, word))
-        word, side = word[order], side[order]
-        new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (side[1:] != side[:-1])][:len(word)])
+    def counted(word: np.ndarray, side: np.ndarray, n: np.ndarray | int) -> pa.RecordBatch:
+        first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][:len(word)])
         return pa.RecordBatch.from_arrays(
-            [pa.array(word[new]), pa.array(side[new].astype(np.int32)),
-             pa.array(np.diff(np.r_[new, len(word)]))], ["word", "side", "n"])
+            [pa.array(word[first]), pa.ListArray.from_arrays(
+                pa.array(np.r_[first, len(word)].astype(np.int32)),
+                pa.array(n * (2 * size) + side))], ["word", "sides"])
+
+    def added(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(held), return_counts=True)
+        return counted(pairs // (2 * size), pairs % (2 * size), n)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size_held = [], 0
+        held, pairs = [], 0
         for batch in portions(batches):
             a, b = steps(batch.column("tokens"))
-            for word, side in ((a, labels(own, b)), (b, labels(own, a) + size)):
-                kept = (word != 0) & (side != (-1 if word is a else size - 1))
-                if not rare:
-                    kept &= word > 0
-                held.append(np.stack([word[kept], side[kept]]))
-                size_held += held[-1].shape[1]
-            if size_held > HELD:
+            for word, beside, first in ((a, b, 0), (b, a, size)):
+                side = labels(own, beside)
+                placed = side >= 0
+                common = placed & (word > 0)
+                held.append(word[common] * (2 * size) + side[common] + first)
+                pairs += len(held[-1])
+                if rare:
+                    seldom = np.flatnonzero(placed & (word < 0))
+                    seldom = seldom[np.argsort(word[seldom])]
+                    yield counted(word[seldom], side[seldom] + first, 1)
+            if pairs > HELD:
                 yield added(held)
-                held, size_held = [], 0
+                held, pairs = [], 0
         if held:
             yield added(held)
 
-    return texts.select("tokens").mapInArrow(count, "word long, side int, n long")
+    return texts.select("tokens").mapInArrow(count, "word long, sides array<long>")
 
 
 def choose(sides: DataFrame, known: np.ndarray, own: np.ndarray, joint: np.ndarray) -> DataFrame:
@@ -294,18 +330,19 @@ def choose(sides: DataFrame, known: np.ndarray, own: np.ndarray, joint: np.ndarr
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, None
-        for batch in batches:
-            for start in range(0, len(batch), 10_000):
-                word, side, n = (c.to_numpy() for c in batch.slice(start, 10_000).columns)
-                starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-                total = np.add.reduceat(gain[side] * n[:, None], starts)
-                words = word[starts]
-                if last is not None and last == words[0]:
-                    total[0] += left
-                elif last is not None:
-                    words, total = np.r_[last, words], np.r_[left[None], total]
-                last, left = words[-1], total[-1]
-                yield best(words[:-1], total[:-1])
+        for batch in portions(batches, "sides", SIDES):
+            sides = batch.column("sides")
+            word = np.repeat(batch.column("word").to_numpy(), sides.value_lengths().to_numpy())
+            n, side = np.divmod(sides.flatten().to_numpy(), 2 * size)
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            total = np.add.reduceat(gain[side] * n[:, None], starts)
+            words = word[starts]
+            if last is not None and last == words[0]:
+                total[0] += left
+            elif last is not None:
+                words, total = np.r_[last, words], np.r_[left[None], total]
+            last, left = words[-1], total[-1]
+            yield best(words[:-1], total[:-1])
         if last is not None:
             yield best(np.array([last]), left[None])
 
@@ -426,7 +463,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = least_known_count(counts)
     top = counts.where(F.col("n") >= least).orderBy("word").toArrow()
     known, known_counts = (top.column(c).to_numpy() for c in ("word", "n"))
-    texts = staged(tokenised(docs, known, id_col, text_col), "tokens")
+    texts = staged(tokenised(docs, known, known_counts, id_col, text_col), "tokens")
     n_texts = texts.where("NOT held_out").count()
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = words + n_texts
