@@ -39,7 +39,7 @@ PASSES = 2
 ENDINGS = 1 << 12
 ENDING_WEIGHT = 5.0
 # Words or pairs that a task holds before it adds them up and passes them on.
-HELD = 1 << 22
+HELD = 1 << 21
 # Tokens and texts that a task works on at once.
 PORTION, TEXTS = 1 << 18, 500
 # Counts of neighbours that a task multiplies by the gains of all classes at once.
@@ -47,7 +47,7 @@ SIDES = 10_000
 # Entries of the table that finds most known words at once.
 SLOTS = 1 << 22
 # Words, and bytes of the longest one, that a worker remembers.
-REMEMBERED, LONGEST = 500_000, 100
+REMEMBERED, LONGEST = 300_000, 100
 
 
 def held_out(id_col: str = "doc_id"):
