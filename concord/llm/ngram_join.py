@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm.components import components
+from concord.llm.components import components, join_by_key
 from concord.llm.tables import documents, staged, utf8
 from concord.session import dimension
 
@@ -37,6 +37,8 @@ PERCENT = 75
 BLOCK_SETS = 2048
 # Index rows that a task holds before it passes them on.
 HELD_ENTRIES = 1 << 21
+# Index rows that are counted in one task, on average.
+BUCKET_ENTRIES = 1 << 22
 # Similar groups' sets that are broadcast as ids; more are joined by shuffle.
 BROADCAST_SETS = 1_000_000
 
@@ -96,12 +98,15 @@ def set_sizes(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFr
         measure, f"`{id_col}` {kind}, n_shingles long, set long")
 
 
-def shared_ngrams(docs: DataFrame, words: int, percent: int, text_col: str) -> DataFrame:
+def shared_ngrams(docs: DataFrame, ngrams: int, words: int, percent: int,
+                  text_col: str) -> DataFrame:
     """``(set, ngram, sets, least)`` for indexed n-grams that several sets hold.
 
-    ``sets`` counts these sets and ``least`` is the least of them.
+    ``sets`` counts these sets and ``least`` is the least of them. ``ngrams`` is
+    the size of all sets together, from which the number of tasks follows.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                  ngrams // BUCKET_ENTRIES)
 
     def packed(entries: list[np.ndarray]) -> pa.RecordBatch:
         rows = np.unique(np.concatenate(entries))
@@ -193,7 +198,8 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id
 
     distinct = (sizes.where("n_shingles > 0").groupBy("set")
                 .agg(F.first("n_shingles").alias("n_shingles"), F.min(id_col).alias(id_col)))
-    shared = shared_ngrams(docs, words, percent, text_col)
+    ngrams = distinct.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = shared_ngrams(docs, ngrams, words, percent, text_col)
     rank = "row_number() OVER (PARTITION BY set ORDER BY sets, ngram)"
     keys = (shared.selectExpr("set", "least", f"{rank} AS rank",
                               "count(*) OVER (PARTITION BY set) AS held")
@@ -201,10 +207,10 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id
                 F.col("n_shingles")) + 1))
     groups = components(keys.select(F.col("set").alias("a"), F.col("least").alias("b")))
     members = groups.union(groups.select("b", "b").distinct()).toDF("set", "group")
-    blocks = groups.groupBy("b").count().select(
-        F.col("b").alias("group"), F.ceil((F.col("count") + 1) / BLOCK_SETS).alias("blocks"))
+    blocks = groups.groupBy("b").agg((F.count("*") + 1).alias("held")).select(
+        F.col("b").alias("group"), "held", F.ceil(F.col("held") / BLOCK_SETS).alias("blocks"))
     members = staged(
-        members.join(blocks, "group").join(distinct, "set")
+        join_by_key(members, blocks, "group", 2 * groups.count()).join(distinct, "set")
         .withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
         .select(id_col, "set", "group", "blocks", "block"), "members")
 
@@ -256,8 +262,10 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     links = components(similar_sets(docs, sizes, words, percent, id_col, text_col))
     grouped = sizes.where("n_shingles > 0").join(
         links.toDF("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    least = grouped.groupBy("root").agg(F.min(id_col).alias("component_id"))
-    return (grouped.join(least, "root").select(id_col, "n_shingles", "component_id")
+    least = grouped.groupBy("root").agg(
+        F.min(id_col).alias("component_id"), F.count("*").alias("held"))
+    return (join_by_key(grouped, least, "root", sizes.count())
+            .select(id_col, "n_shingles", "component_id")
             .union(sizes.where("n_shingles = 0").select(id_col, "n_shingles", id_col)))
 
 
