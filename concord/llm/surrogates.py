@@ -35,14 +35,24 @@ ALPHABETS = [
 ]
 HEX = "0123456789abcdef"
 
-# First names by gender and script.
+# First names by gender and script. Names that are common words or places are left out.
 FIRST_NAMES = [
     ["James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Peter", "Paul", "Hans",
-     "Karl", "Pierre", "Jean", "Luc", "Carlos", "Juan", "Miguel", "Pedro"],
+     "Karl", "Pierre", "Jean", "Luc", "Carlos", "Juan", "Miguel", "Pedro", "William", "Richard",
+     "Joseph", "Andrew", "Matthew", "Steven", "Kevin", "Brian", "Jürgen", "Wolfgang", "Stefan",
+     "Klaus", "Jacques", "François", "Antoine", "Javier", "Luis", "Giovanni", "Marco", "Ahmed",
+     "Mohammed", "Omar", "Ali", "Hassan", "Ibrahim", "Raj", "Arjun", "Sanjay", "Rahul", "Vikram",
+     "Hiroshi", "Kenji", "Wei", "Kwame", "Olumide", "Piotr", "Tomasz"],
     ["Mary", "Linda", "Susan", "Karen", "Emma", "Anna", "Laura", "Julia", "Helga", "Greta",
-     "Marie", "Claire", "Sophie", "Camille", "Carmen", "Lucia", "Elena", "Rosa"],
-    ["Иван", "Пётр", "Сергей", "Дмитрий", "Николай", "Павел"],
-    ["Анна", "Мария", "Ольга", "Елена", "Наталья", "Ирина"],
+     "Marie", "Claire", "Sophie", "Camille", "Carmen", "Lucia", "Elena", "Rosa", "Jennifer",
+     "Elizabeth", "Patricia", "Barbara", "Sarah", "Jessica", "Margaret", "Nancy", "Ursula",
+     "Ingrid", "Sabine", "Monika", "Chloé", "Amélie", "Isabel", "Francesca", "Giulia", "Fatima",
+     "Aisha", "Layla", "Zainab", "Maryam", "Priya", "Anjali", "Deepika", "Sunita", "Yuki",
+     "Sakura", "Mei", "Ngozi", "Agnieszka", "Katarzyna"],
+    ["Иван", "Пётр", "Сергей", "Дмитрий", "Николай", "Павел", "Алексей", "Андрей", "Михаил",
+     "Владимир", "Борис", "Юрий"],
+    ["Анна", "Мария", "Ольга", "Елена", "Наталья", "Ирина", "Татьяна", "Светлана", "Екатерина",
+     "Людмила", "Юлия", "Дарья"],
 ]
 
 
@@ -132,9 +142,10 @@ def _luhn(digits: str) -> int:
                for k, d in enumerate(digits, start=len(digits) % 2 == 1)) % 10
 
 
-def _laid_out(digits: str, like: str) -> str:
-    new = iter(digits)
-    return "".join(next(new) if c.isdecimal() else c for c in like)
+def _laid_out(new: str, like: str) -> str:
+    """The letters and digits ``new`` with the spaces and marks of ``like``."""
+    rest = iter(new)
+    return "".join(next(rest) if c.isalnum() else c for c in like)
 
 
 def _email(text: str, key: str) -> str:
@@ -150,21 +161,54 @@ def _card(text: str, key: str) -> str | None:
     return _laid_out(body + next(d for d in "0123456789" if not _luhn(body + d)), text)
 
 
+# Country codes of one and two digits; all others have three.
+COUNTRY_CODE = re.compile(
+    r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+
 def _phone(text: str, key: str) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    rest = text[len(country):]
-    return country + _laid_out(permuted_text(re.sub(r"\D", "", rest), key), rest)
+    """Another number of the same country, equal for all spellings of one number.
+
+    Numbers without a country code are in the North American format. A "(0)",
+    dialled only within the country, is no part of the number.
+    """
+    digits = re.sub(r"\D", "", text.replace("(0)", ""))
+    country = COUNTRY_CODE.match(digits)[0] if text[0] == "+" else ""
+    number = digits[len(country):]
+    trunk = number[:1] in ("0", "1")
+    new = permuted_text(number, f"{key}:{country or 1}",
+                        valid=lambda new: (new[:1] in ("0", "1")) == trunk)
+    return _laid_out(country + new, text.replace("(0)", "()")).replace("()", "(0)")
+
+
+def _number(text: str, key: str) -> str:
+    return _laid_out(permuted_text(re.sub(r"\D", "", text), key), text)
+
+
+def _check_digits(country: str, body: str) -> int:
+    """The two check digits that make an international account number valid."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{body}{country}00")) % 97
+
+
+def _account(text: str, key: str) -> str:
+    """Another account number of the country: valid if ``text`` is, else as far from valid."""
+    plain = text.replace(" ", "")
+    country, check, body = plain[:2], int(plain[2:4]), plain[4:]
+    new = permuted_text(body, f"{key}:{country}")
+    check = (check - _check_digits(country, body) + _check_digits(country, new)) % 100
+    return _laid_out(f"{country}{check:02}{new}", text)
 
 
 def _address(text: str, key: str) -> str | None:
     parts = [int(part) for part in text.split(".")]
     if max(parts) > 255:
         return None
+    usual = 0 < parts[0] < 224
     start = number = int.from_bytes(bytes(parts), "big")
     while True:
         number = successor(number, 1 << 32, key)
         parts = number.to_bytes(4, "big")
-        if number == start or 0 < parts[0] < 224:
+        if number == start or (0 < parts[0] < 224) == usual:
             return ".".join(map(str, parts))
 
 
@@ -198,18 +242,20 @@ FULL_NAME = rf"(?:{CAPITAL}\. ?)*{NAME}(?:(?: (?:{'|'.join(PARTICLES)}))* {NAME}
 KINDS = [
     ("email", "@", re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}"), _email),
     ("secret", "=:", re.compile(
-        r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?"
+        r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+        # After a colon alone, plain words are prose.
+        r"(?:[\"']?\s*=\s*[\"']?|[\"']?\s*:\s*[\"']|[\"']?\s*:\s*(?=[\w+/.~-]*(?:\d|[a-z][A-Z])))"
         r"(?P<own>[\w+/.~-]{8,})"), _secret),
     ("secret", "AgsxX", re.compile(
         r"\b(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)(?P<own>[A-Za-z0-9-]{16,})"), _secret),
     ("address", ".", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"), _address),
     ("card", "3456", re.compile(r"(?<![\w+])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"), _card),
     ("account", "", re.compile(
-        r"\b[A-Z]{2}\d{2}(?P<own>(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"), _secret),
+        r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"), _account),
     ("phone", "+(-.", re.compile(
         r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"), _phone),
-    ("number", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"), _phone),
+    ("number", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"), _number),
     ("person", "", re.compile(
         r"\b(?:(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Srta|[Гг]-(?:н|жа)|[Дд]-р"
         r"|[Гг]оспо(?:дин|жа)|[Κκ](?:ος|α|ύριος|υρία))\.?|[Κκ]\.) "
@@ -244,9 +290,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     E-mail and network addresses, card, account, phone and social security
     numbers, secrets, and names after a title or with a known first name are
-    replaced, and counted in a new column ``n_replaced`` (which takes the place of one of that name). Equal
-    entities have equal surrogates everywhere, different ones different ones. A
-    null or empty text stays as it is; an empty table gives no rows.
+    replaced, and counted in a new column ``n_replaced`` (which takes the place
+    of one of that name). Equal entities have equal surrogates everywhere,
+    phone and account numbers in any spelling, and different ones different
+    ones. A null or empty text stays as it is; an empty table gives no rows.
     """
     docs = docs.drop("n_replaced")
     at = docs.columns.index(text_col)
