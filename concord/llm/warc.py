@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -23,7 +26,12 @@ from concord.session import new_work_dir
 
 # Payloads shorter than this are stored each time.
 LEAST_SHARED_BYTES = 100
+# Payload of an archive on average, and its most records.
+ARCHIVE_BYTES = 128 << 20
 RECORDS_PER_ARCHIVE = 5_000
+# Index entries that are merged in one task, and those passed on at a time.
+RANGE_ENTRIES = 250_000
+BATCH_ENTRIES = 10_000
 
 INDEX = ("url_key string, time string, page_id long, payload_bytes long, payload_digest string, "
          "record_type string, refers_to long, run string")
@@ -45,7 +53,13 @@ def with_first_capture(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES)
         "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")))
 
 
-def write_archives(captures: DataFrame, path: str) -> None:
+def records_per_archive(pages: DataFrame) -> int:
+    """How many pages of average size fill an archive."""
+    average = pages.agg(F.avg(F.octet_length(F.col("html").cast("string")))).first()[0] or 0
+    return max(1, min(RECORDS_PER_ARCHIVE, int(ARCHIVE_BYTES / max(average, 1))))
+
+
+def write_archives(captures: DataFrame, path: str, most_records: int = RECORDS_PER_ARCHIVE) -> None:
     """Write the captures of :func:`with_first_capture` as WARC files in ``path``."""
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.col("payload_bytes"), F.lit("\r\n\r\n"))
@@ -67,21 +81,20 @@ def write_archives(captures: DataFrame, path: str) -> None:
         F.octet_length("block"), F.lit("\r\n\r\n"), F.col("block"))
     (captures.withColumn("block", block).select(record)
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
+     .option("maxRecordsPerFile", most_records).text(path))
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record of an uncompressed archive."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        version, *lines = archive[at:end].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines)
-        at = end + 4 + int(fields["Content-Length"])
-        yield fields, archive[end + 4:at]
-        at += 4
+def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record of an uncompressed archive, one at a time."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no record before byte {archive.tell()}")
+        fields = {}
+        while (line := archive.readline()) != b"\r\n":
+            name, value = line[:-2].decode().split(": ", 1)
+            fields[name] = value
+        yield fields, archive.read(int(fields["Content-Length"]))
+        archive.read(4)
 
 
 def url_key(url: str) -> str:
@@ -122,8 +135,8 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
-                run = sorted((index_entry(*record) for record in
-                              records(gzip.decompress(content.as_py()))), key=_order)
+                with gzip.open(io.BytesIO(content.as_buffer())) as archive:
+                    run = sorted((index_entry(*record) for record in records(archive)), key=_order)
                 columns = [*zip(*run), [name.as_py()] * len(run)] if run else [[]] * 8
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
@@ -183,13 +196,16 @@ def merge_index(runs: DataFrame) -> DataFrame:
                     run = last[entry[-1]] = []
                     parts.append(run)
                 run.append(entry)
-        merged = list(merge_runs(parts))
-        if merged:
+        merged = merge_runs(parts)
+        while entries := list(islice(merged, BATCH_ENTRIES)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, field.type) for column, field in
-                 zip(zip(*merged), batch.schema)], names)
+                 zip(zip(*entries), batch.schema)], names)
 
-    return runs.repartitionByRange("url_key", "time", "page_id").mapInArrow(merge, runs.schema)
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 runs.count() // RANGE_ENTRIES)
+    return runs.repartitionByRange(ranges, "url_key", "time", "page_id").mapInArrow(
+        merge, runs.schema)
 
 
 def archive_pages(pages: DataFrame, path: str) -> DataFrame:
@@ -201,7 +217,7 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     refer to it; repeated rows of that id are all stored. An empty table gives
     an empty index.
     """
-    write_archives(with_first_capture(pages), path)
+    write_archives(with_first_capture(pages), path, records_per_archive(pages))
     return merge_index(staged(read_runs(pages.sparkSession, path), "capture-runs"))
 
 

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from concord.llm import warc
 from concord.llm.warc import archive_pages, merge_runs, url_key
 
 LONG = "<p>" + "é\r\n\r\nWARC/1.1 " * 20
@@ -38,6 +39,18 @@ def test_pages_survive_and_copies_refer_to_the_first(spark, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_large_pages_are_spread_over_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 400_000)
+    monkeypatch.setattr(warc, "BATCH_ENTRIES", 7)
+    pages = spark.range(40).coalesce(1).selectExpr(
+        "id AS page_id", "concat('http://a.example/', id) AS url",
+        "repeat(concat(id, ' '), 30000) AS html", "timestamp_seconds(id) AS time")
+    rows = archive_pages(pages, str(tmp_path / "archives")).collect()
+    assert sorted(r["page_id"] for r in rows) == list(range(40))
+    assert [r["url_key"] for r in rows] == sorted(r["url_key"] for r in rows)
+    assert len({r["run"] for r in rows}) >= 8
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string, time timestamp")
     assert archive_pages(pages, str(tmp_path / "archives")).count() == 0
