@@ -11,9 +11,11 @@ the sizes of the sets alone, so no link is lost:
 2. The index tells how many sets hold each of these n-grams. A set that shares
    too few of its n-grams has no partner and leaves; of the others, only the
    rarest n-grams count as keys, so common passages connect nothing.
-3. Sets connected by keys form small groups. Within a group, in blocks of
-   bounded size, overlap counts are added up row by row from the inverted
-   index. A row is compared only with sets not yet linked, so a large group of
+3. Sets connected by keys form groups. Short texts around a common passage can
+   still form a large one, which grows with the corpus. Its sets are indexed
+   again, now whole: most share too little and leave, the others part.
+4. Within a group, in blocks of bounded size, overlap counts are added up row
+   by row from the inverted index. A row is compared only with sets not yet linked, so a large group of
    copies costs about one row each and gives one link each.
 """
 
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.components import components, join_by_key
@@ -99,11 +101,12 @@ def set_sizes(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFr
 
 
 def shared_ngrams(docs: DataFrame, ngrams: int, words: int, percent: int,
-                  text_col: str) -> DataFrame:
+                  text_col: str, whole: bool = False) -> DataFrame:
     """``(set, ngram, sets, least)`` for indexed n-grams that several sets hold.
 
     ``sets`` counts these sets and ``least`` is the least of them. ``ngrams`` is
-    the size of all sets together, from which the number of tasks follows.
+    the size of all sets together, from which the number of tasks follows. Sets
+    are indexed in part, or ``whole``.
     """
     buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                   ngrams // BUCKET_ENTRIES)
@@ -127,8 +130,8 @@ def shared_ngrams(docs: DataFrame, ngrams: int, words: int, percent: int,
                 grams = ngram_set(text, words)
                 if not len(grams):
                     continue
-                first = grams[:len(grams) - least_overlap(len(grams), percent)
-                              + spare(len(grams), percent)]
+                first = grams if whole else grams[
+                    :len(grams) - least_overlap(len(grams), percent) + spare(len(grams), percent)]
                 rows = np.empty(len(first), dtype=[("bucket", "<u4"), *ENTRY.descr])
                 rows["bucket"] = _mix(first) % np.uint64(buckets)
                 rows["ngram"] = _mix(first) >> np.uint64(32)
@@ -189,6 +192,37 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def key_ngrams(shared: DataFrame, distinct: DataFrame, bound: Column) -> DataFrame:
+    """The rarest rows of ``shared`` for each set: similar sets have one in common.
+
+    ``bound`` is the number of indexed n-grams that a set shares with a similar
+    one, at least. Sets that share fewer with all others together have no row.
+    """
+    rank = "row_number() OVER (PARTITION BY set ORDER BY sets, ngram)"
+    return (shared.selectExpr("set", "ngram", "least", f"{rank} AS rank",
+                              "count(*) OVER (PARTITION BY set) AS held")
+            .join(distinct, "set").where(F.col("rank") <= F.col("held") - bound + 1))
+
+
+def parted(groups: DataFrame, docs: DataFrame, distinct: DataFrame, words: int, percent: int,
+           id_col: str, text_col: str) -> DataFrame:
+    """``groups`` with those of more than ``BLOCK_SETS`` sets parted by their whole sets."""
+    large = groups.groupBy("b").count().where(F.col("count") >= BLOCK_SETS).select("b")
+    if large.isEmpty():
+        return groups
+    large = F.broadcast(large)
+    sets = staged(groups.join(large, "b").select(F.col("a").alias("set")).union(large)
+                  .join(distinct, "set"), "large-groups")
+    texts = docs.join(dimension(sets.select(id_col).distinct(), BROADCAST_SETS), id_col, "left_semi")
+    shared = shared_ngrams(texts, sets.agg(F.sum("n_shingles")).first()[0], words, percent,
+                           text_col, whole=True)
+    least = F.ceil(F.col("n_shingles") * percent / F.lit(100)).cast("long")
+    # The index may take two n-grams of a long set for one.
+    keys = key_ngrams(shared, sets, least - F.floor(least / 64))
+    links = keys.select(F.col("set").alias("a"), F.expr("min(set) OVER (PARTITION BY ngram)").alias("b"))
+    return groups.join(large, "b", "left_anti").select("a", "b").union(components(links))
+
+
 def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id_col: str,
                  text_col: str) -> DataFrame:
     """``(a, b)``: links that connect the sets of each component, a few for each set."""
@@ -200,12 +234,9 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id
                 .agg(F.first("n_shingles").alias("n_shingles"), F.min(id_col).alias(id_col)))
     ngrams = distinct.agg(F.sum("n_shingles")).first()[0] or 0
     shared = shared_ngrams(docs, ngrams, words, percent, text_col)
-    rank = "row_number() OVER (PARTITION BY set ORDER BY sets, ngram)"
-    keys = (shared.selectExpr("set", "least", f"{rank} AS rank",
-                              "count(*) OVER (PARTITION BY set) AS held")
-            .join(distinct, "set").where(F.expr("rank") <= F.col("held") - bound(
-                F.col("n_shingles")) + 1))
-    groups = components(keys.select(F.col("set").alias("a"), F.col("least").alias("b")))
+    keys = key_ngrams(shared, distinct, bound(F.col("n_shingles")))
+    groups = parted(components(keys.select(F.col("set").alias("a"), F.col("least").alias("b"))),
+                    docs, distinct, words, percent, id_col, text_col)
     members = groups.union(groups.select("b", "b").distinct()).toDF("set", "group")
     blocks = groups.groupBy("b").agg((F.count("*") + 1).alias("held")).select(
         F.col("b").alias("group"), "held", F.ceil(F.col("held") / BLOCK_SETS).alias("blocks"))

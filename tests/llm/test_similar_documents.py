@@ -58,6 +58,25 @@ def test_join_equals_all_pairs(spark, monkeypatch, block_sets):
     assert got == least_linked(texts)
 
 
+def test_common_passage_does_not_connect_texts(spark, monkeypatch):
+    """Made-up short texts, nearly half of each a common passage: none needs comparing."""
+    kept = {}
+
+    def keep(df, purpose, staged=ngram_join.staged):
+        kept[purpose] = staged(df, purpose)
+        return kept[purpose]
+
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    monkeypatch.setattr(ngram_join, "staged", keep)
+    passage = " ".join(f"p{i}" for i in range(25))
+    texts = [(i, passage + "".join(f" w{i}x{k}" for k in range(30))) for i in range(200)]
+    texts += [(i + 200, text + " end") for i, text in texts[:5]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in link_documents(docs).collect()}
+    assert got == {i: i % 200 for i in range(205)}
+    assert kept["members"].agg({"blocks": "sum"}).first()[0] == 10
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a b")], "doc_id long, text string")
     assert sorted(map(tuple, link_documents(docs).collect())) == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
