@@ -85,9 +85,10 @@ def main(argv: list[str] | None = None) -> int:
         from concord import jobs
         from concord.plans.reconcile import reconcile
         store = st.open_store(spark, st.Store(args.store, args.database))
-        result = reconcile(jobs.raw_reports(spark, args.tables),
-                           store.read(spark, "reported_ethnicity"), store.read(spark, "concept"),
-                           f"{args.out}/all")
+        stored = store.read(spark, "reported_ethnicity")
+        tasks = jobs.report_tasks(spark, args.tables, stored)
+        result = reconcile(jobs.raw_reports(spark, args.tables, tasks), stored,
+                           store.read(spark, "concept"), f"{args.out}/all", tasks)
         result.differences.write.parquet(f"{args.out}/differences")
         print(json.dumps([r.asDict() for r in result.totals.collect()]))
     elif args.command == "release":

@@ -36,7 +36,7 @@ from concord.plans import profile_report as prof
 from concord.plans import reconcile as rec
 from concord.plans import release as rel
 from concord.plans.reliability import source_reliability
-from concord.session import new_work_dir
+from concord.session import new_work_dir, tasks_for
 from concord.sources import source_query as src
 from concord.sources import store as st
 from concord.sources.tables import Tables
@@ -468,10 +468,11 @@ def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.resolve_all_feeds(t.apc, t.op, union_registrations(spark, tables_dir), t.concept)
 
 
-def raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_reports(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
     """The reports of all feeds as a load takes them, before validation."""
     t = Tables(spark, tables_dir)
-    return feeds.raw_reports(t.apc, t.op, union_registrations(spark, tables_dir), t.ae)
+    return feeds.raw_reports(t.apc, t.op, union_registrations(spark, tables_dir), t.ae,
+                             tasks)
 
 
 def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,10 +513,17 @@ def estimate_source_reliability(spark: SparkSession, tables_dir: str) -> DataFra
                               new_work_dir(spark, "reliability"))
 
 
+def report_tasks(spark: SparkSession, tables_dir: str, stored: DataFrame) -> int:
+    """Tasks over which to compare the reports of the feeds with the stored ones."""
+    t = Tables(spark, tables_dir)
+    return tasks_for(spark, sum(table.count() for table in (t.apc, t.op, t.ae, stored)))
+
+
 def _reconciled(spark: SparkSession, tables_dir: str) -> rec.Reconciliation:
     t = Tables(spark, tables_dir)
-    return rec.reconcile(raw_reports(spark, tables_dir), t.reported_ethnicity, t.concept,
-                         new_work_dir(spark, "reconcile"))
+    tasks = report_tasks(spark, tables_dir, t.reported_ethnicity)
+    return rec.reconcile(raw_reports(spark, tables_dir, tasks), t.reported_ethnicity, t.concept,
+                         new_work_dir(spark, "reconcile"), tasks)
 
 
 def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from concord.policy import (
     DEFAULT_GROUP, DEFAULT_IN_NGRL, DEFAULT_PROGRAMME, TAG_AE, TAG_APC, TAG_CANCER, TAG_OP,
     TAG_RARE_DISEASE,
 )
+from concord.session import spread
 
 OBSERVATION_COLUMNS = ["participant_id", "ethnicity_id", "source_date", "source"]
 
@@ -36,19 +37,19 @@ def _observation(df: DataFrame, id_col: str, code_col: str, date_col: str, tag:
     )
 
 
-def extract_admissions(apc: DataFrame) -> DataFrame:
+def extract_admissions(apc: DataFrame, tasks: int | None = None) -> DataFrame:
     """Production admissions extract: distinct ``(id, ethnicity_code, source_date)``.
 
     Keeps rows with a code that is not a legacy digit and an admission time;
     the participant id is not checked here. Two admissions on one day with
-    one code give one report.
+    one code give one report. ``tasks`` spreads large feeds (:func:`spread`).
     """
-    return (apc
-            .where(keeps_code("ethnos") & F.col("admidate").isNotNull())
-            .select(F.col("participant_id").alias("id"),
-                    F.col("ethnos").alias("ethnicity_code"),
-                    calendar_date("admidate").alias("source_date"))
-            .distinct())
+    reports = (apc
+               .where(keeps_code("ethnos") & F.col("admidate").isNotNull())
+               .select(F.col("participant_id").alias("id"),
+                       F.col("ethnos").alias("ethnicity_code"),
+                       calendar_date("admidate").alias("source_date")))
+    return spread(reports, tasks).distinct()
 
 
 def extract_admissions_raw(apc: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from concord.policy import (
 
 
 def raw_reports(apc: DataFrame, op: DataFrame, registrations: DataFrame,
-                ae: DataFrame | None = None) -> DataFrame:
+                ae: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Rows ``(participant_id, ethnicity_code, source, source_date)`` of the feeds, unchecked.
 
     Admissions come through the production extract, all other feeds as
     observed. Sources are the store's codes. Repeated rows stay.
     """
-    admissions = ex.extract_admissions(apc).select(
+    admissions = ex.extract_admissions(apc, tasks).select(
         F.col("id").alias("participant_id"), "ethnicity_code",
         F.lit(SOURCE_APC).alias("source"), "source_date")
 

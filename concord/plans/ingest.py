@@ -39,7 +39,7 @@ from concord.policy import (
     CODESYSTEM_ANCESTRY, CODESYSTEM_ETHNICITY, CODESYSTEM_GROUP, CODESYSTEM_PROGRAMME,
     CODESYSTEM_SOURCE, DEFAULT_GROUP, DEFAULT_IN_NGRL, DEFAULT_PROGRAMME, SOURCE_APC,
 )
-from concord.session import dimension
+from concord.session import dimension, spread
 from concord.sources import store as st
 
 
@@ -149,12 +149,14 @@ def ingest_admissions(spark: SparkSession, store: st.Store, apc: DataFrame,
                        valid.select(*mg.REPORT_COLUMNS))
 
 
-def validate_reports(reports: DataFrame, concept: DataFrame) -> DataFrame:
+def validate_reports(reports: DataFrame, concept: DataFrame,
+                     tasks: int | None = None) -> DataFrame:
     """Raw reports of any feed, equal ones once, with cids and a reason if invalid.
 
     ``reports`` are ``(participant_id, ethnicity_code, source, source_date)``.
     Reasons, first that applies: ``missing_participant``, ``unknown_code`` (not
-    exactly a vocabulary ethnicity code), ``missing_date``.
+    exactly a vocabulary ethnicity code), ``missing_date``. ``tasks`` spreads
+    large feeds (:func:`spread`).
     """
     eth = dimension(voc.codesystem_lookup(concept, CODESYSTEM_ETHNICITY)
                     .select(F.col("concept_code").alias("_code"),
@@ -165,8 +167,8 @@ def validate_reports(reports: DataFrame, concept: DataFrame) -> DataFrame:
     reason = (F.when(F.col("participant_id").isNull(), F.lit("missing_participant"))
               .when(F.col("ethnicity_cid").isNull(), F.lit("unknown_code"))
               .when(F.col("source_date").isNull(), F.lit("missing_date")))
-    return (reports
-            .select("participant_id", "ethnicity_code", "source", "source_date").distinct()
+    raw = reports.select("participant_id", "ethnicity_code", "source", "source_date")
+    return (spread(raw, tasks).distinct()
             .join(eth, F.col("ethnicity_code") == F.col("_code"), "left")
             .join(src, F.col("source") == F.col("_source"), "left")
             .select("participant_id", "ethnicity_code", "ethnicity_cid", "source", "source_cid",

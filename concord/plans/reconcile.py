@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from concord.operators.merge import REPORT_COLUMNS
 from concord.plans.ingest import FEED_REPORTS_SQL, validate_reports
+from concord.session import spread
 
 MATCHING, MISSING, UNSUPPORTED = "matching", "missing", "unsupported"
 
@@ -28,42 +29,41 @@ class Reconciliation:
     totals: DataFrame
 
 
-def report_status(feeds: DataFrame, stored: DataFrame) -> DataFrame:
-    """Reports on one side only, and the matching ones of each source added up.
+def report_status(feeds: DataFrame, stored: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Every report of either side once, with its ``status``.
 
-    Output: the four report columns, ``status`` and ``n``. A matching report
-    leaves only its source, so each task passes on one row per source for all
-    of them, whatever the size of the store.
+    Output: the four report columns and ``status``. A matching report leaves
+    only its source, so files hold next to nothing for it.
     """
     sides = (feeds.select(*REPORT_COLUMNS, F.lit(True).alias("fed"))
              .unionByName(stored.select(*REPORT_COLUMNS, F.lit(False).alias("fed"))))
     status = (F.when(F.col("in_feeds") & F.col("in_store"), MATCHING)
               .when(F.col("in_feeds"), MISSING).otherwise(UNSUPPORTED))
-    placed = (sides.groupBy(*REPORT_COLUMNS)
+    placed = (spread(sides, tasks, *REPORT_COLUMNS).groupBy(*REPORT_COLUMNS)
               .agg(F.bool_or("fed").alias("in_feeds"), F.bool_or(~F.col("fed")).alias("in_store"))
               .withColumn("status", status))
     shown = [c if c == "source_cid" else F.when(F.col("status") != MATCHING, F.col(c)).alias(c)
              for c in REPORT_COLUMNS]
-    return (placed.select(*shown, "status")
-            .groupBy(*REPORT_COLUMNS, "status").agg(F.count(F.lit(1)).alias("n")))
+    return placed.select(*shown, "status")
 
 
 def reconcile(raw_reports: DataFrame, stored: DataFrame, concept: DataFrame,
-              work_dir: str) -> Reconciliation:
+              work_dir: str, tasks: int | None = None) -> Reconciliation:
     """Differences and totals between the feeds' valid reports and the stored ones.
 
     ``raw_reports`` are the feeds' rows as a load takes them. Differences have
     the report's columns and ``status``: ``missing`` if only the feeds hold it,
     ``unsupported`` if only the store does. Totals are ``(source, n_matching,
     n_missing, n_unsupported)``; a source unknown to the vocabulary is null. Both
-    come from one pass, written to ``work_dir``.
+    come from one pass, written to ``work_dir``. ``tasks`` bounds the reports
+    that one task holds (:func:`concord.session.tasks_for`).
     """
-    valid = validate_reports(raw_reports, concept).where(F.col("reason").isNull())
-    graded = report_status(valid, stored)
+    valid = validate_reports(raw_reports, concept, tasks).where(F.col("reason").isNull())
+    graded = report_status(valid, stored, tasks)
     graded.write.mode("errorifexists").parquet(work_dir)
     graded = graded.sparkSession.read.schema(graded.schema).parquet(work_dir)
     per_source = graded.groupBy("source_cid").agg(*[
-        F.sum(F.when(F.col("status") == s, F.col("n")).otherwise(0)).alias(f"n_{s}")
+        F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}")
         for s in (MATCHING, MISSING, UNSUPPORTED)])
     names = concept.select(F.col("uid").alias("source_cid"), F.col("concept_code").alias("source"))
     totals = (per_source.join(names, "source_cid", "left").groupBy("source")

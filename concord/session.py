@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # by shuffle. The vocabulary and category tables hold a few dozen rows.
 DIMENSION_BROADCAST_ROWS = 100_000
 
+# Rows that one task groups by nearly unique keys, on average.
+TASK_ROWS = 1_000_000
+
 # Keeps the state of streams on disk; the default store keeps it all in memory.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -69,6 +72,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/concord-{purpose}-{uuid.uuid4().hex}"
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for grouping ``rows`` rows by nearly unique keys in bounded memory."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+
+
+def spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt out to ``tasks`` tasks by ``keys``, by default whole rows.
+
+    Grouping by nearly unique keys then starts after the shuffle, in tasks of
+    bounded size, and not in those that read the files. Without ``tasks``,
+    ``df`` stays as it is.
+    """
+    return df.repartition(tasks, *(keys or df.columns)) if tasks else df
+
+
 def is_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> bool:
     """Whether a frame has at most ``max_rows`` rows; reads no more than one beyond."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from concord import schemas
+from concord import jobs, schemas, session
 from concord.operators import merge as mg
 from concord.operators import quality as qa
 from concord.plans import ingest as ing
@@ -85,6 +85,17 @@ def test_reconciliation_finds_both_sides_and_nothing_missing_after_a_load(spark,
     assert found("after")[0] == unsupported
 
 
+def test_tasks_of_a_reconciliation_grow_with_the_reports(spark, sf001, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    stored = spark.range(50_000)
+    tasks = jobs.report_tasks(spark, sf001, stored)
+    assert tasks >= 50
+    rows = reports(spark, [("p1", "A", "hes_apc", DAY), ("p2", "A", "hes_apc", DAY)])
+    graded = rec.report_status(rows, rows.where("participant_id = 'p1'"), tasks)
+    assert graded.rdd.getNumPartitions() == tasks
+    assert sorted(r["status"] for r in graded.collect()) == ["matching", "missing"]
+
+
 def test_a_load_rewrites_only_the_buckets_it_touches(spark, store, tmp_path):
     people = spark.range(40).select(F.format_string("p%02d", "id").alias("id"),
                                     F.lit(None).cast("string").alias("group_cid"),
