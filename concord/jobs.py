@@ -145,10 +145,11 @@ def extract_rare_disease_registrations(spark: SparkSession, tables_dir: str) ->
         t.rare_diseases_registration, t.rare_diseases_subject, t.rare_diseases_message)
 
 
-def union_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def union_registrations(spark: SparkSession, tables_dir: str,
+                        tasks: int | None = None) -> DataFrame:
     """Both registration feeds as one, identical rows once."""
     return ex.union_registrations(extract_cancer_registrations(spark, tables_dir),
-                                  extract_rare_disease_registrations(spark, tables_dir))
+                                  extract_rare_disease_registrations(spark, tables_dir), tasks)
 
 
 def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +472,7 @@ def resolve_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_reports(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
     """The reports of all feeds as a load takes them, before validation."""
     t = Tables(spark, tables_dir)
-    return feeds.raw_reports(t.apc, t.op, union_registrations(spark, tables_dir), t.ae,
+    return feeds.raw_reports(t.apc, t.op, union_registrations(spark, tables_dir, tasks), t.ae,
                              tasks)
 
 

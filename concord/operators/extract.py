@@ -92,9 +92,13 @@ def extract_rare_disease_registrations(registration: DataFrame, subject: DataFra
                         TAG_RARE_DISEASE)
 
 
-def union_registrations(cancer: DataFrame, rare_disease: DataFrame) -> DataFrame:
-    """Both registration branches as one feed with identical rows kept once."""
-    return cancer.unionByName(rare_disease).distinct()
+def union_registrations(cancer: DataFrame, rare_disease: DataFrame,
+                        tasks: int | None = None) -> DataFrame:
+    """Both registration branches as one feed with identical rows kept once.
+
+    ``tasks`` spreads large feeds (:func:`spread`).
+    """
+    return spread(cancer.unionByName(rare_disease), tasks).distinct()
 
 
 def combine_sources(*observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 DIMENSION_BROADCAST_ROWS = 100_000
 
 # Rows that one task groups by nearly unique keys, on average.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 250_000
 
 # Keeps the state of streams on disk; the default store keeps it all in memory.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

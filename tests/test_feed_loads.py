@@ -96,6 +96,14 @@ def test_tasks_of_a_reconciliation_grow_with_the_reports(spark, sf001, monkeypat
     assert sorted(r["status"] for r in graded.collect()) == ["matching", "missing"]
 
 
+def test_no_task_of_a_reconciliation_groups_many_reports(spark, sf001):
+    tasks = session.tasks_for(spark, 50_000_000)
+    assert 50_000_000 / tasks <= 250_000
+    registrations = jobs.union_registrations(spark, sf001, 70)
+    assert registrations.rdd.getNumPartitions() == 70
+    assert registrations.exceptAll(jobs.union_registrations(spark, sf001)).isEmpty()
+
+
 def test_a_load_rewrites_only_the_buckets_it_touches(spark, store, tmp_path):
     people = spark.range(40).select(F.format_string("p%02d", "id").alias("id"),
                                     F.lit(None).cast("string").alias("group_cid"),
