@@ -13,7 +13,8 @@ the sizes of the sets alone, so no link is lost:
    rarest n-grams count as keys, so common passages connect nothing.
 3. Sets connected by keys form groups. Short texts around a common passage can
    still form a large one, which grows with the corpus. Its sets are indexed
-   again, now whole: most share too little and leave, the others part.
+   again, now whole: most share too little and leave, the others part. Groups
+   that stay large are split by the sizes of their sets, which are close in similar sets.
 4. Within a group, in blocks of bounded size, overlap counts are added up row
    by row from the inverted index. A row is compared only with sets not yet linked, so a large group of
    copies costs about one row each and gives one link each.
@@ -21,7 +22,9 @@ the sizes of the sets alone, so no link is lost:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,6 @@ from pyspark.sql import functions as F
 
 from concord.llm.components import components, join_by_key
 from concord.llm.tables import documents, staged, utf8
-from concord.session import dimension
 
 WORDS = 5
 PERCENT = 75
@@ -41,7 +43,7 @@ BLOCK_SETS = 2048
 HELD_ENTRIES = 1 << 21
 # Index rows that are counted in one task, on average.
 BUCKET_ENTRIES = 1 << 22
-# Similar groups' sets that are broadcast as ids; more are joined by shuffle.
+# Sets that are broadcast at once to where their texts lie.
 BROADCAST_SETS = 1_000_000
 
 ENTRY = np.dtype([("ngram", "<u4"), ("set", "<i8")])
@@ -204,6 +206,18 @@ def key_ngrams(shared: DataFrame, distinct: DataFrame, bound: Column) -> DataFra
             .join(distinct, "set").where(F.col("rank") <= F.col("held") - bound + 1))
 
 
+def join_texts(docs: DataFrame, sets: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` joined with ``sets`` by id, without moving any text.
+
+    ``sets`` are broadcast in parts of about ``BROADCAST_SETS`` rows. Each part reads
+    the texts again, which costs less than a shuffle of the whole corpus.
+    """
+    parts = -(-sets.count() // BROADCAST_SETS) or 1
+    part = F.pmod(F.xxhash64(id_col), F.lit(parts))
+    return reduce(DataFrame.union, [
+        docs.join(F.broadcast(sets.where(part == k)), id_col) for k in range(parts)])
+
+
 def parted(groups: DataFrame, docs: DataFrame, distinct: DataFrame, words: int, percent: int,
            id_col: str, text_col: str) -> DataFrame:
     """``groups`` with those of more than ``BLOCK_SETS`` sets parted by their whole sets."""
@@ -213,7 +227,7 @@ def parted(groups: DataFrame, docs: DataFrame, distinct: DataFrame, words: int,
     large = F.broadcast(large)
     sets = staged(groups.join(large, "b").select(F.col("a").alias("set")).union(large)
                   .join(distinct, "set"), "large-groups")
-    texts = docs.join(dimension(sets.select(id_col).distinct(), BROADCAST_SETS), id_col, "left_semi")
+    texts = join_texts(docs, sets.select(id_col).distinct(), id_col)
     shared = shared_ngrams(texts, sets.agg(F.sum("n_shingles")).first()[0], words, percent,
                            text_col, whole=True)
     least = F.ceil(F.col("n_shingles") * percent / F.lit(100)).cast("long")
@@ -223,6 +237,27 @@ def parted(groups: DataFrame, docs: DataFrame, distinct: DataFrame, words: int,
     return groups.join(large, "b", "left_anti").select("a", "b").union(components(links))
 
 
+def split_by_size(members: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """``(set, group)`` with groups of more than ``BLOCK_SETS`` sets split by size.
+
+    Sizes are put in classes so wide that similar sets are in one class or in
+    two neighbouring ones. Each set joins the group of its class and, if it has
+    sets of its own, of the class below, so similar sets have a group in common.
+    """
+    large = members.groupBy("group").count().where(F.col("count") > BLOCK_SETS).select("group")
+    if large.isEmpty():
+        return members
+    large = F.broadcast(large)
+    # Slightly wider than needed, so that rounding can't part similar sets.
+    width = max(math.log(100 / percent), 0.01) * (1 + 1e-9)
+    own = (members.join(large, "group").join(distinct.select("set", "n_shingles"), "set")
+           .select("set", "group", F.floor(F.log("n_shingles") / width).alias("size")))
+    below = own.withColumn("size", F.col("size") - 1).join(
+        F.broadcast(own.select("group", "size").distinct()), ["group", "size"], "left_semi")
+    split = own.unionByName(below).select("set", F.xxhash64("group", "size").alias("group"))
+    return members.join(large, "group", "left_anti").select("set", "group").union(split)
+
+
 def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id_col: str,
                  text_col: str) -> DataFrame:
     """``(a, b)``: links that connect the sets of each component, a few for each set."""
@@ -237,11 +272,13 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id
     keys = key_ngrams(shared, distinct, bound(F.col("n_shingles")))
     groups = parted(components(keys.select(F.col("set").alias("a"), F.col("least").alias("b"))),
                     docs, distinct, words, percent, id_col, text_col)
-    members = groups.union(groups.select("b", "b").distinct()).toDF("set", "group")
-    blocks = groups.groupBy("b").agg((F.count("*") + 1).alias("held")).select(
-        F.col("b").alias("group"), "held", F.ceil(F.col("held") / BLOCK_SETS).alias("blocks"))
+    members = staged(split_by_size(
+        groups.union(groups.select("b", "b").distinct()).toDF("set", "group"), distinct, percent),
+        "groups")
+    blocks = members.groupBy("group").agg(F.count("*").alias("held")).withColumn(
+        "blocks", F.ceil(F.col("held") / BLOCK_SETS))
     members = staged(
-        join_by_key(members, blocks, "group", 2 * groups.count()).join(distinct, "set")
+        join_by_key(members, blocks, "group", members.count()).join(distinct, "set")
         .withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
         .select(id_col, "set", "group", "blocks", "block"), "members")
 
@@ -253,9 +290,8 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, words: int, percent: int, id
                  pa.array(grams, pa.binary())], ["set", "group", "blocks", "block", "grams"])
 
     texts = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
-    held = (texts.join(dimension(members, BROADCAST_SETS), id_col)
-            .drop(id_col).mapInArrow(
-                fetch, "set long, group long, blocks long, block long, grams binary"))
+    held = join_texts(texts, members, id_col).drop(id_col).mapInArrow(
+        fetch, "set long, group long, blocks long, block long, grams binary")
     tasks = 1 + members.count() // BLOCK_SETS
     paired = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "set", "group", "grams", F.least("block", "other").alias("low"),

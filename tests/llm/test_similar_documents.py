@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from concord.llm import ngram_join
 from concord.llm.components import components
@@ -52,6 +53,7 @@ def edited_texts(seed):
 @pytest.mark.parametrize("block_sets", [2048, 7])
 def test_join_equals_all_pairs(spark, monkeypatch, block_sets):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(ngram_join, "BROADCAST_SETS", 20 * block_sets)
     texts = edited_texts(block_sets)
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, set int")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(docs).collect()}
@@ -77,6 +79,33 @@ def test_common_passage_does_not_connect_texts(spark, monkeypatch):
     assert kept["members"].agg({"blocks": "sum"}).first()[0] == 10
 
 
+def test_many_sets_find_their_texts_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BROADCAST_SETS", 30)
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    sets = spark.range(0, 200, 2).select(F.col("id").alias("doc_id"), F.col("id").alias("set"))
+    found = ngram_join.join_texts(docs, sets, "doc_id")
+    assert sorted(r["set"] for r in found.collect()) == list(range(0, 200, 2))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_large_groups_are_split_by_size(spark, monkeypatch):
+    """Sets of made-up sizes in one group: similar ones meet, most others don't."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    sizes = list(range(1, 1000))
+    distinct = spark.createDataFrame([(n, n) for n in sizes], "set long, n_shingles long")
+    members = distinct.select("set", F.lit(0).cast("long").alias("group"))
+    groups = {}
+    for r in ngram_join.split_by_size(members, distinct, 75).collect():
+        groups.setdefault(r["set"], set()).add(r["group"])
+    assert all(groups[a] & groups[b] for b in sizes for a in range(ngram_join.least_overlap(b, 75), b))
+    assert not groups[10] & groups[20] and all(len(own) <= 2 for own in groups.values())
+    alike = distinct.withColumn("n_shingles", F.lit(100).cast("long"))
+    assert ngram_join.split_by_size(members, alike, 75).count() == len(sizes)
+    small = members.limit(20)
+    assert ngram_join.split_by_size(small, distinct, 75).select("group").distinct().count() == 1
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a b")], "doc_id long, text string")
     assert sorted(map(tuple, link_documents(docs).collect())) == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
